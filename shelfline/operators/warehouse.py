@@ -144,3 +144,106 @@ def constraint_violations(stores: DataFrame, store_products: DataFrame,
               _missing_refs(fact, store_products, ["store_id", "product_id"])),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) for the warehouse tables, over the clean CTE.
+from .cleaning import CLEAN_CTE_SQL  # the clean panel as a CTE named clean
+
+STORES_DIM_SQL = f"""WITH {CLEAN_CTE_SQL}
+SELECT DISTINCT store_id, region, 'Retail_Branch' AS location_type FROM clean"""
+
+STORE_PRODUCTS_DIM_SQL = f"""WITH {CLEAN_CTE_SQL}
+SELECT DISTINCT store_id, product_id, category FROM clean"""
+
+DAILY_FACT_SQL = f"""WITH {CLEAN_CTE_SQL}
+SELECT {', '.join(FACT_COLUMNS)} FROM clean"""
+
+MASTER_METRICS_SQL = """f.record_date, f.store_id, f.product_id, f.inventory_level, f.units_sold,
+  f.demand, f.price, f.discount, f.promotion,
+  f.units_sold * f.price * (1 - f.discount / 100) AS revenue,
+  CASE WHEN f.inventory_level < f.demand THEN 1 ELSE 0 END AS is_stockout,
+  f.inventory_level * f.price AS inventory_value,
+  CASE WHEN f.demand - f.units_sold < 0 THEN 0 ELSE f.demand - f.units_sold END AS lost_demand,
+  CASE WHEN f.inventory_level > 2 * f.demand THEN 1 ELSE 0 END AS overstock,
+  f.units_sold / CASE WHEN f.inventory_level < 1 THEN 1 ELSE f.inventory_level END AS sell_through_rate,
+  f.inventory_level / CASE WHEN f.demand < 1 THEN 1 ELSE f.demand END AS coverage_days,
+  f.price - f.competitor_pricing AS price_gap"""
+
+MASTER_TABLE_SQL = f"""WITH {CLEAN_CTE_SQL},
+stores AS (SELECT DISTINCT store_id, region, 'Retail_Branch' AS location_type FROM clean),
+sp AS (SELECT DISTINCT store_id, product_id, category FROM clean)
+SELECT {MASTER_METRICS_SQL}, s.region, s.location_type, p.category
+FROM clean f LEFT JOIN stores s ON f.store_id = s.store_id
+LEFT JOIN sp p ON f.store_id = p.store_id AND f.product_id = p.product_id"""
+
+CONSTRAINT_VIOLATIONS_SQL = f"""WITH {CLEAN_CTE_SQL},
+stores AS (SELECT DISTINCT store_id, region, 'Retail_Branch' AS location_type FROM clean),
+sp AS (SELECT DISTINCT store_id, product_id, category FROM clean),
+fact AS (SELECT * FROM clean)
+SELECT 'stores' AS table_name, 'primary_key' AS rule,
+  ((SELECT count(*) FROM (SELECT store_id FROM stores WHERE store_id IS NOT NULL
+     GROUP BY store_id HAVING count(*) > 1))
+   + (SELECT count(*) FROM stores WHERE store_id IS NULL))::BIGINT AS violations
+UNION ALL SELECT 'stores', 'not_null_region', (SELECT count(*) FROM stores WHERE region IS NULL)
+UNION ALL SELECT 'stores', 'location_type', (SELECT count(*) FROM stores
+  WHERE location_type IS NULL OR location_type NOT IN ('Retail_Branch', 'Warehouse'))
+UNION ALL SELECT 'store_products', 'primary_key',
+  (SELECT count(*) FROM (SELECT 1 FROM sp WHERE store_id IS NOT NULL AND product_id IS NOT NULL
+     GROUP BY store_id, product_id HAVING count(*) > 1))
+  + (SELECT count(*) FROM sp WHERE store_id IS NULL OR product_id IS NULL)
+UNION ALL SELECT 'store_products', 'not_null_category', (SELECT count(*) FROM sp WHERE category IS NULL)
+UNION ALL SELECT 'store_products', 'foreign_key_store', (SELECT count(*) FROM sp
+  WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM stores WHERE store_id IS NOT NULL))
+UNION ALL SELECT 'daily_fact', 'primary_key',
+  (SELECT count(*) FROM (SELECT 1 FROM fact
+     WHERE record_date IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL
+     GROUP BY record_date, store_id, product_id HAVING count(*) > 1))
+  + (SELECT count(*) FROM fact WHERE record_date IS NULL OR store_id IS NULL OR product_id IS NULL)
+UNION ALL SELECT 'daily_fact', 'not_null_inventory_level', (SELECT count(*) FROM fact WHERE inventory_level IS NULL)
+UNION ALL SELECT 'daily_fact', 'not_null_demand', (SELECT count(*) FROM fact WHERE demand IS NULL)
+UNION ALL SELECT 'daily_fact', 'not_null_price', (SELECT count(*) FROM fact WHERE price IS NULL)
+UNION ALL SELECT 'daily_fact', 'check_promotion', (SELECT count(*) FROM fact WHERE promotion NOT IN (0, 1))
+UNION ALL SELECT 'daily_fact', 'check_epidemic', (SELECT count(*) FROM fact WHERE epidemic NOT IN (0, 1))
+UNION ALL SELECT 'daily_fact', 'foreign_key_store_product', (SELECT count(*) FROM fact f
+  WHERE f.store_id IS NOT NULL AND f.product_id IS NOT NULL AND NOT EXISTS
+  (SELECT 1 FROM sp WHERE sp.store_id = f.store_id AND sp.product_id = f.product_id))"""
+
+CURRENT_STOCK_SQL = f"""WITH {CLEAN_CTE_SQL}
+SELECT store_id, product_id, inventory_level FROM clean c
+WHERE store_id IS NOT NULL AND product_id IS NOT NULL
+  AND record_date = (SELECT max(record_date) FROM clean m
+                     WHERE m.store_id = c.store_id AND m.product_id = c.product_id)"""
+
+LATEST_DAY_ROWS_SQL = f"""WITH {CLEAN_CTE_SQL}
+SELECT * FROM clean WHERE record_date = (SELECT max(record_date) FROM clean)"""
+
+PANEL_PROFILE_SQL = f"""WITH {CLEAN_CTE_SQL}
+SELECT count(*)::BIGINT AS rows, min(record_date) AS first_date, max(record_date) AS last_date,
+  count(DISTINCT store_id)::BIGINT AS stores, count(DISTINCT product_id)::BIGINT AS products,
+  count(DISTINCT CASE WHEN store_id IS NOT NULL AND product_id IS NOT NULL
+        THEN store_id || chr(1) || product_id END)::BIGINT AS series
+FROM clean"""
+
+LIST_STORES_SQL = f"""WITH {CLEAN_CTE_SQL}
+SELECT store_id, count(*)::BIGINT AS rows FROM clean WHERE store_id IS NOT NULL GROUP BY store_id"""
+
+RECORD_METRICS_SQL = f"""WITH {CLEAN_CTE_SQL}
+SELECT record_date, store_id, product_id,
+  units_sold * price * (1 - discount / 100) AS revenue,
+  units_sold * price * (1 - discount / 100) - units_sold * price * 0.4 AS gross_profit,
+  inventory_level * price AS inventory_value,
+  CASE WHEN demand - units_sold < 0 THEN 0 ELSE demand - units_sold END AS lost_demand,
+  CASE WHEN demand - inventory_level < 0 THEN 0 ELSE demand - inventory_level END AS stock_shortfall,
+  units_sold / CASE WHEN inventory_level < 1 THEN 1 ELSE inventory_level END AS sell_through_rate,
+  inventory_level / CASE WHEN demand < 1 THEN 1 ELSE demand END AS coverage_days,
+  price - competitor_pricing AS price_gap,
+  coalesce(inventory_level < demand, false) AS is_stockout,
+  coalesce(inventory_level > 2 * demand, false) AS is_overstock
+FROM clean"""
+
+CALENDAR_FEATURES_SQL = f"""WITH {CLEAN_CTE_SQL}
+SELECT DISTINCT record_date, year(record_date)::INT AS year, month(record_date)::INT AS month,
+  day(record_date)::INT AS day, (isodow(record_date) - 1)::INT AS weekday,
+  weekofyear(record_date)::INT AS iso_week, quarter(record_date)::INT AS quarter,
+  CASE WHEN isodow(record_date) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM clean"""
