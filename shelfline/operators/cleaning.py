@@ -193,3 +193,20 @@ SELECT store_id, product_id, list_sort(list_distinct(list(category))) AS categor
        bool_or(category IS NULL) AS has_null, count(*)::BIGINT AS rows
 FROM clean WHERE store_id IS NOT NULL AND product_id IS NOT NULL GROUP BY store_id, product_id
 HAVING count(DISTINCT category) + max(CASE WHEN category IS NULL THEN 1 ELSE 0 END) > 1"""
+
+QUARANTINE_DAILY_OPS_SQL = f"""WITH nb AS (
+  SELECT *, row_number() OVER (PARTITION BY {SOURCE_LIST_SQL} ORDER BY ingested_at) AS rn
+  FROM daily_ops WHERE {NOT_BLANK_SQL}),
+k AS (SELECT *, {PARSED_DATE_SQL} AS pd FROM nb WHERE rn = 1)
+SELECT * EXCLUDE (rn, pd) FROM (
+  SELECT *, NULL AS rn, NULL AS pd, 'blank' AS reason FROM daily_ops WHERE NOT ({NOT_BLANK_SQL})
+  UNION ALL SELECT *, NULL AS pd, 'repeat' FROM nb WHERE rn > 1
+  UNION ALL SELECT *, CASE
+      WHEN pd IS NULL THEN 'bad_date'
+      WHEN pd > DATE '2024-01-31' THEN 'after_cutoff'
+      WHEN store_id IS NULL OR product_id IS NULL THEN 'null_key'
+      WHEN inventory_level IS NULL OR demand IS NULL OR price IS NULL THEN 'null_required'
+      WHEN (promotion IS NOT NULL AND promotion NOT IN (0, 1))
+        OR (epidemic IS NOT NULL AND epidemic NOT IN (0, 1)) THEN 'bad_flag'
+    END FROM k) x
+WHERE reason IS NOT NULL"""

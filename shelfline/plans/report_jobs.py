@@ -120,3 +120,35 @@ def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_stock_alerts_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.low_stock_alerts(current_with_metrics(spark, data_dir), n=8,
                                    by=("store_id",))
+
+
+def branch_report_all_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per store: all-time KPIs, best seller, stockout and
+    critical alert counts, and the next 7 days of trend-forecast demand."""
+    from pyspark.sql import functions as F
+
+    from ..operators import forecast
+
+    m = current_with_metrics(spark, data_dir)
+    kpis = (reports.store_kpis(m, days=()).drop("period", "demand"))
+    best = (alerts.top_products(m, n=1, by=("store_id",))
+            .select("store_id", F.col("product_id").alias("top_product")))
+    counts = alerts.critical_alert_count(m, by=("store_id",))
+    trend = (forecast.demand_trend_forecast(m, horizon=7).groupBy("store_id")
+             .agg(F.sum("forecast").alias("demand_next_7_days")))
+    return (kpis.join(best, "store_id", "left").join(counts, "store_id", "left")
+            .join(trend, "store_id", "left")
+            .select("store_id", "revenue", "units_sold", "inventory_value", "promo_lift_floored",
+                    "lost_sales", "top_product", "stockout_rows", "critical_alerts",
+                    "demand_next_7_days"))
+
+
+def scoped_master_sql(spark: SparkSession, data_dir: str, sql: str | None = None,
+                      store_id: str | None = None) -> DataFrame:
+    """A caller's SQL over the master table of the clean panel, optionally
+    limited to one store; by default the region performance question."""
+    from ..operators import sql_access
+    from .warehouse_jobs import master_table
+
+    return sql_access.query_master(spark, master_table(spark, data_dir),
+                                   sql or sql_access.REGION_PERFORMANCE_SQL, store_id)

@@ -7,9 +7,69 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.dates import calendar_columns
 from ..functions.metrics import record_metric_columns
 from ..operators import cleaning, warehouse
+from ..schema import MASTER_COLUMNS
+from ..session import run_dir
+from ..sources.writers import write_parquet
 from .inputs import clean, landed
 
 
+class WarehouseValidationError(RuntimeError):
+    """The derived tables break a warehouse rule; nothing was written."""
+
+    def __init__(self, violations: list):
+        self.violations = violations
+        shown = ", ".join(f"{v['table_name']}.{v['rule']}={v['violations']}" for v in violations)
+        super().__init__(f"warehouse rules broken: {shown}")
+
+
+def build_warehouse_tables(spark: SparkSession, landed_rows: DataFrame, out_dir: str) -> DataFrame:
+    """Clean, validate, then replace the stores, store_products, daily_fact
+    and master tables under ``out_dir``; returns the written master table.
+
+    The clean panel is written once to a staging folder of this run, so the
+    validation and the four tables read it instead of recomputing it. On any
+    violation the job raises and earlier tables stay as they were."""
+    staging = run_dir(spark, "warehouse_staging")
+    write_parquet(cleaning.clean_daily_ops(landed_rows), f"{staging}/clean")
+    c = spark.read.parquet(f"{staging}/clean")
+    stores, products = warehouse.stores_dim(c), warehouse.store_products_dim(c)
+    fact = warehouse.daily_fact(c)
+    broken = [r.asDict() for r in warehouse.constraint_violations(stores, products, fact)
+              .where("violations > 0").collect()]
+    if broken:
+        raise WarehouseValidationError(broken)
+    write_parquet(stores, f"{out_dir}/stores", sort_by=["store_id"])
+    write_parquet(products, f"{out_dir}/store_products", sort_by=["store_id", "product_id"])
+    month = F.date_format("record_date", "yyyy-MM").alias("record_month")
+    write_parquet(fact.select("*", month), f"{out_dir}/daily_fact",
+                  partition_by=["record_month"], sort_by=["store_id", "product_id", "record_date"])
+    stored_fact = spark.read.parquet(f"{out_dir}/daily_fact").drop("record_month")
+    master = warehouse.master_table(stored_fact, spark.read.parquet(f"{out_dir}/stores"),
+                                    spark.read.parquet(f"{out_dir}/store_products"))
+    write_parquet(master.select("*", month), f"{out_dir}/master",
+                  partition_by=["record_month"], sort_by=["store_id", "product_id", "record_date"])
+    return spark.read.parquet(f"{out_dir}/master").select(*MASTER_COLUMNS)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the warehouse from landed records. When the rules are broken
+    the job writes nothing and returns no rows."""
+    out_dir = out_dir or run_dir(spark, "warehouse")
+    try:
+        return build_warehouse_tables(spark, landed(spark, data_dir), out_dir)
+    except WarehouseValidationError:
+        return spark.createDataFrame([], master_table(spark, data_dir).schema)
+
+
+def quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rejected landed rows with their reasons to a quarantine table."""
+    path = f"{out_dir or run_dir(spark, 'quarantine')}/quarantine"
+    write_parquet(cleaning.quarantine_daily_ops(landed(spark, data_dir)), path,
+                  partition_by=["reason"])
+    stored = spark.read.parquet(path)
+    return stored.select(*[c for c in stored.columns if c != "reason"], "reason")
+
+
 def clean_daily_ops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned daily records."""
     return clean(spark, data_dir)
@@ -21,8 +81,9 @@ def parse_record_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_daily_ops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected landed rows with the first reason that applies."""
-    return cleaning.quarantine_daily_ops(landed(spark, data_dir))
+    """Rejected landed rows with the first reason that applies, written to a
+    quarantine table."""
+    return quarantine(spark, data_dir)
 
 
 def record_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
