@@ -12,24 +12,19 @@ ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( 00:00:00)?$"
 DMY_PATTERN = r"^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})$"
 
 
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    # try_to_date is strict: 2023-02-30 gives NULL rather than rolling over.
-    return F.try_to_date(F.concat_ws("-", year, month, day), "y-M-d")
-
-
 def parse_record_date(raw: Column | str) -> Column:
-    """Parse mixed-format date text; NULL when no reading is a real date."""
+    """Parse mixed-format date text; NULL when no reading is a real date.
+
+    One structural match picks the form, then a single strict parse reads it
+    (strict parsing turns 2023-02-30 into NULL instead of rolling it over).
+    Day-first text is read with one separator after mapping '/' and '.' to '-'.
+    """
     text = F.trim(F.col(raw) if isinstance(raw, str) else raw)
-    iso = _ymd(F.regexp_extract(text, ISO_PATTERN, 1),
-               F.regexp_extract(text, ISO_PATTERN, 2),
-               F.regexp_extract(text, ISO_PATTERN, 3))
-    first = F.regexp_extract(text, DMY_PATTERN, 1)
-    second = F.regexp_extract(text, DMY_PATTERN, 2)
-    year = F.regexp_extract(text, DMY_PATTERN, 3)
-    day_first = _ymd(year, second, first)
-    month_first = _ymd(year, first, second)
-    return (F.when(text.rlike(ISO_PATTERN), iso)
-            .when(text.rlike(DMY_PATTERN), F.coalesce(day_first, month_first)))
+    dashed = F.translate(text, "/.", "--")
+    return (F.when(text.rlike(ISO_PATTERN), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+            .when(text.rlike(DMY_PATTERN),
+                  F.coalesce(F.try_to_date(dashed, "d-M-yyyy"),
+                             F.try_to_date(dashed, "M-d-yyyy"))))
 
 
 def weekday_monday0(d: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.dates import parse_record_date
 from ..schema import SOURCE_COLUMNS
@@ -70,46 +70,38 @@ def quarantine_daily_ops(landed: DataFrame, cutoff: dt.date = CUTOFF) -> DataFra
     """Landed rows that cleaning or the fact rules reject, with the first reason.
 
     Among rows equal in the 16 source columns, the one landed first is kept and
-    the others are repeats. Exact copies (equal in all 17 columns) are
-    indistinguishable, so they are counted per distinct row and replayed, which
-    keeps a hot group of copies from landing in one task.
+    the others are repeats. Exact copies (equal in all 17 columns) cannot be
+    told apart, so they are counted per distinct row (a map-side combined
+    aggregate) and replayed with ``array_repeat``: a hot group of copies never
+    gathers its rows in one task. One pass yields every reason.
     """
     cols = SOURCE_COLUMNS
-    blank = landed.where(_all_null(cols)).withColumn("reason", F.lit("blank"))
-
-    copies = (landed.where(~_all_null(cols))
-              .groupBy(*cols, "ingested_at").agg(F.count(F.lit(1)).alias("copies")))
-    first = (copies.groupBy(*cols).agg(F.min("ingested_at").alias("first_at"))
-             .select(*[F.col(c).alias(f"_k_{c}") for c in cols], "first_at"))
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in cols])
-    ranked = (copies.join(first, cond, "inner")
-              .select(*cols, "ingested_at", "copies",
-                      F.coalesce(F.col("ingested_at") == F.col("first_at"), F.lit(False))
-                      .alias("is_first")))
-    # Per group the first landing keeps one copy; ties with the first landing
-    # time are broken by keeping exactly one of the tied copies.
-    repeats = (ranked.select(*cols, "ingested_at",
-                             F.when(F.col("is_first"), F.col("copies") - 1)
-                             .otherwise(F.col("copies")).alias("n"))
-               .where(F.col("n") > 0)
-               .select(*cols, "ingested_at",
-                       F.explode(F.array_repeat(F.lit("repeat"), F.col("n").cast("int")))
-                       .alias("reason")))
-    # Each group has exactly one distinct row at its first landing time, so one
-    # kept row per group remains.
-    kept = ranked.where(F.col("is_first")).select(*cols, "ingested_at")
+    copies = (landed.groupBy(*cols, "ingested_at")
+              .agg(F.count(F.lit(1)).alias("copies")))
+    # The first landing per group is found among the collapsed rows, one per
+    # distinct landing time, so copies never reach this window one by one.
+    group = Window.partitionBy(*cols)
+    ranked = copies.withColumn("first_at", F.min("ingested_at").over(group))
+    is_first = F.coalesce(F.col("ingested_at") == F.col("first_at"), F.lit(False))
     parsed = parse_record_date("record_date")
-    reason = (F.when(parsed.isNull(), "bad_date")
-              .when(parsed > F.lit(cutoff), "after_cutoff")
-              .when(F.col("store_id").isNull() | F.col("product_id").isNull(), "null_key")
-              .when(F.col("inventory_level").isNull() | F.col("demand").isNull()
-                    | F.col("price").isNull(), "null_required")
-              .when((F.col("promotion").isNotNull() & ~F.col("promotion").isin(0, 1))
-                    | (F.col("epidemic").isNotNull() & ~F.col("epidemic").isin(0, 1)),
-                    "bad_flag"))
-    rules = kept.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return blank.unionByName(repeats).unionByName(rules)
+    rule = (F.when(parsed.isNull(), "bad_date")
+            .when(parsed > F.lit(cutoff), "after_cutoff")
+            .when(F.col("store_id").isNull() | F.col("product_id").isNull(), "null_key")
+            .when(F.col("inventory_level").isNull() | F.col("demand").isNull()
+                  | F.col("price").isNull(), "null_required")
+            .when((F.col("promotion").isNotNull() & ~F.col("promotion").isin(0, 1))
+                  | (F.col("epidemic").isNotNull() & ~F.col("epidemic").isin(0, 1)),
+                  "bad_flag"))
+    # Blank rows are all rejected as blank. Otherwise each group keeps one copy
+    # of its first landing, which is rejected only if a rule applies; every
+    # other copy is a repeat.
+    n_repeats = F.when(is_first, F.col("copies") - 1).otherwise(F.col("copies")).cast("int")
+    reasons = (F.when(_all_null(cols), F.array_repeat(F.lit("blank"), F.col("copies").cast("int")))
+               .otherwise(F.concat(
+                   F.array_repeat(F.lit("repeat"), n_repeats),
+                   F.when(is_first & rule.isNotNull(), F.array(rule))
+                   .otherwise(F.array().cast("array<string>")))))
+    return ranked.select(*cols, "ingested_at", F.explode(reasons).alias("reason"))
 
 
 def record_key_conflicts(clean: DataFrame) -> DataFrame:
