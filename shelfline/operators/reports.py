@@ -63,25 +63,74 @@ def _period_rows(agg: DataFrame, keys: list[str], periods: list[str],
     return agg.select(*keys, F.inline(rows))
 
 
-def newest_date(df: DataFrame) -> Column:
-    """The newest record_date of the table, as a scalar subquery."""
-    return df.select(F.max("record_date")).scalar()
+# ---------------------------------------------------------------- chain KPIs
+#
+# Period KPIs pre-aggregate the records once per (group, day) into sums and
+# counts; anchors such as the newest date come from a window over that small
+# table, and every period is a masked sum over it. The records are read once
+# and the shuffle carries one row per group and day.
 
+def _partial_sums(m: DataFrame, by: list[str]) -> DataFrame:
+    """Per (by, record_date): sums and non-NULL counts of every KPI input."""
+    def sc(name, col):
+        return [F.sum(col).alias(f"s_{name}"), F.count(col).alias(f"n_{name}")]
+
+    promo = F.col("promotion")
+    return m.groupBy(*by, "record_date").agg(
+        *sc("revenue", F.col("revenue")), *sc("units_sold", F.col("units_sold")),
+        *sc("demand", F.col("demand")), *sc("inventory_value", F.col("inventory_value")),
+        *sc("gross_profit", F.col("gross_profit")), *sc("lost_demand", F.col("lost_demand")),
+        *sc("turnover", F.col("inventory_turnover")), *sc("coverage", F.col("coverage_days")),
+        *sc("sell_through", F.col("sell_through_rate")), *sc("price", F.col("price")),
+        *sc("promoted", F.when(promo == 1, F.col("revenue"))),
+        *sc("unpromoted", F.when(promo == 0, F.col("revenue"))),
+        F.count(F.lit(1)).alias("rows"),
+        count_if(F.col("is_stockout")).alias("stockout_rows"),
+        count_if(F.col("is_overstock")).alias("overstock_rows"))
+
+
+def _m(name: str, mask: Column | None) -> Column:
+    return _masked(name, mask)
+
+
+def _total(name: str, mask: Column | None) -> Column:
+    """Sum of a partial sum column, 0 when nothing is left."""
+    return sum0(_m(f"s_{name}", mask))
+
+
+def _mean(name: str, mask: Column | None) -> Column:
+    n = F.sum(_m(f"n_{name}", mask))
+    return F.when(n > 0, F.sum(_m(f"s_{name}", mask)) / n)
+
+
+def _rate(count: str, mask: Column | None) -> Column:
+    rows = F.sum(_m("rows", mask))
+    return F.when(rows > 0, F.sum(_m(count, mask)) * 100.0 / rows)
+
+
+def _with_newest(partials: DataFrame, by: list[str]) -> DataFrame:
+    """Attach each group's newest date, from a window over per-day rows."""
+    return partials.withColumn("_newest",
+                               F.max("record_date").over(Window.partitionBy(*by)))
+
+
+def _trailing(days: list[int]) -> dict[str, Column]:
+    return {f"last_{n}_days": F.col("record_date") >= F.date_sub(F.col("_newest"), n)
+            for n in days}
 
-# ---------------------------------------------------------------- chain KPIs
 
 def overview_kpis(m: DataFrame) -> DataFrame:
     """All-time revenue and units; inventory value, stockout and overstock
     rates on the table's newest date."""
-    latest = newest_date(m)
-    on_latest = F.col("record_date") == latest
-    return m.agg(
-        sum0("revenue").alias("revenue"),
-        sum0("units_sold").alias("units_sold"),
+    daily = _with_newest(_partial_sums(m, []), [])
+    on_latest = F.col("record_date") == F.col("_newest")
+    return daily.agg(
+        _total("revenue", None).alias("revenue"),
+        _total("units_sold", None).alias("units_sold"),
         F.max("record_date").alias("latest_date"),
-        sum0(F.when(on_latest, F.col("inventory_value"))).alias("latest_inventory_value"),
-        rate(F.when(on_latest, F.col("is_stockout"))).alias("latest_stockout_rate"),
-        rate(F.when(on_latest, F.col("is_overstock"))).alias("latest_overstock_rate"))
+        _total("inventory_value", on_latest).alias("latest_inventory_value"),
+        _rate("stockout_rows", on_latest).alias("latest_stockout_rate"),
+        _rate("overstock_rows", on_latest).alias("latest_overstock_rate"))
 
 
 EXECUTIVE_FIELDS = ["revenue", "units_sold", "demand", "inventory_value", "gross_profit",
@@ -90,54 +139,53 @@ EXECUTIVE_FIELDS = ["revenue", "units_sold", "demand", "inventory_value", "gross
 
 
 def _executive_struct(mask: Column | None) -> Column:
-    promoted, unpromoted = _promo_means(mask)
     return F.struct(
-        sum0(_masked("revenue", mask)).alias("revenue"),
-        sum0(_masked("units_sold", mask)).alias("units_sold"),
-        sum0(_masked("demand", mask)).alias("demand"),
-        sum0(_masked("inventory_value", mask)).alias("inventory_value"),
-        sum0(_masked("gross_profit", mask)).alias("gross_profit"),
-        sum0(_masked("lost_demand", mask)).alias("lost_demand"),
-        F.avg(_masked("inventory_turnover", mask)).alias("mean_turnover"),
-        F.avg(_masked("coverage_days", mask)).alias("mean_coverage_days"),
-        rate(_masked("is_stockout", mask)).alias("stockout_rate"),
-        rate(_masked("is_overstock", mask)).alias("overstock_rate"),
-        (F.avg(_masked("sell_through_rate", mask)) * 100).alias("sell_through_rate"),
-        lift(promoted, unpromoted).alias("promo_lift"))
-
-
-def _trailing_masks(days: list[int], anchor: Column) -> dict[str, Column]:
-    return {f"last_{n}_days": F.col("record_date") >= F.date_sub(anchor, n) for n in days}
+        _total("revenue", mask).alias("revenue"),
+        _total("units_sold", mask).alias("units_sold"),
+        _total("demand", mask).alias("demand"),
+        _total("inventory_value", mask).alias("inventory_value"),
+        _total("gross_profit", mask).alias("gross_profit"),
+        _total("lost_demand", mask).alias("lost_demand"),
+        _mean("turnover", mask).alias("mean_turnover"),
+        _mean("coverage", mask).alias("mean_coverage_days"),
+        _rate("stockout_rows", mask).alias("stockout_rate"),
+        _rate("overstock_rows", mask).alias("overstock_rate"),
+        (_mean("sell_through", mask) * 100).alias("sell_through_rate"),
+        lift(_mean("promoted", mask), _mean("unpromoted", mask)).alias("promo_lift"))
+
+
+def _period_report(m: DataFrame, by: list[str], days: list[int], struct_fn,
+                   fields: list[str]) -> DataFrame:
+    daily = _with_newest(_partial_sums(m, by), by)
+    masks = {"all": None, **_trailing(days)}
+    agg = (daily.groupBy(*by) if by else daily).agg(
+        *[struct_fn(mask).alias(p) for p, mask in masks.items()])
+    return _period_rows(agg, by, list(masks), fields)
 
 
 def executive_kpis(m: DataFrame, days: tuple[int, ...] = (30, 90)) -> DataFrame:
     """Chain KPIs for all time and the trailing windows ending on the newest
-    date (both ends included), from one pass over the records."""
-    masks = {"all": None, **_trailing_masks(list(days), newest_date(m))}
-    agg = m.agg(*[_executive_struct(mask).alias(p) for p, mask in masks.items()])
-    return _period_rows(agg, [], list(masks), EXECUTIVE_FIELDS)
+    date (both ends included)."""
+    return _period_report(m, [], list(days), _executive_struct, EXECUTIVE_FIELDS)
 
 
 WAREHOUSE_FIELDS = ["inventory_value", "stockout_rows", "overstock_rows",
                     "mean_coverage_days", "mean_turnover"]
 
 
+def _warehouse_struct(mask: Column | None) -> Column:
+    return F.struct(
+        _total("inventory_value", mask).alias("inventory_value"),
+        sum0(_m("stockout_rows", mask)).alias("stockout_rows"),
+        sum0(_m("overstock_rows", mask)).alias("overstock_rows"),
+        _mean("coverage", mask).alias("mean_coverage_days"),
+        _mean("turnover", mask).alias("mean_turnover"))
+
+
 def warehouse_kpis(m: DataFrame, days: tuple[int, ...] = (30, 90)) -> DataFrame:
     """Inventory value, stockout and overstock row counts, mean coverage and
     turnover, for all time and the trailing windows."""
-    masks = {"all": None, **_trailing_masks(list(days), newest_date(m))}
-
-    def fields(mask):
-        base = F.lit(True) if mask is None else mask
-        return F.struct(
-            sum0(_masked("inventory_value", mask)).alias("inventory_value"),
-            count_if(base & F.col("is_stockout")).alias("stockout_rows"),
-            count_if(base & F.col("is_overstock")).alias("overstock_rows"),
-            F.avg(_masked("coverage_days", mask)).alias("mean_coverage_days"),
-            F.avg(_masked("inventory_turnover", mask)).alias("mean_turnover"))
-
-    agg = m.agg(*[fields(mask).alias(p) for p, mask in masks.items()])
-    return _period_rows(agg, [], list(masks), WAREHOUSE_FIELDS)
+    return _period_report(m, [], list(days), _warehouse_struct, WAREHOUSE_FIELDS)
 
 
 # ---------------------------------------------------------------- per store
@@ -146,38 +194,22 @@ STORE_FIELDS = ["revenue", "units_sold", "inventory_value", "promo_lift_floored"
                 "demand", "lost_sales"]
 
 
-def with_group_newest(m: DataFrame, by: list[str]) -> DataFrame:
-    """Attach each group's own newest record_date.
-
-    A per-group aggregate joined back on the group key: the aggregate is tiny
-    and adaptive execution broadcasts it once measured, while a skewed group
-    never has to be sorted in one task as a window would.
-    """
-    newest = m.groupBy(*by).agg(F.max("record_date").alias("_group_newest"))
-    return m.join(newest, by, "inner")
+def _store_struct(mask: Column | None) -> Column:
+    return F.struct(
+        _total("revenue", mask).alias("revenue"),
+        _total("units_sold", mask).alias("units_sold"),
+        _total("inventory_value", mask).alias("inventory_value"),
+        floored_lift(_mean("promoted", mask), _mean("unpromoted", mask))
+        .alias("promo_lift_floored"),
+        _total("demand", mask).alias("demand"),
+        (_total("lost_demand", mask) * _mean("price", mask)).alias("lost_sales"))
 
 
 def store_kpis(m: DataFrame, days: tuple[int, ...] = (7, 30),
                by: tuple[str, ...] = ("store_id",)) -> DataFrame:
-    """Branch KPIs per store for all time and the store's trailing windows."""
-    keyed = with_group_newest(m, list(by))
-    masks = {"all": None}
-    for n in days:
-        masks[f"last_{n}_days"] = F.col("record_date") >= F.date_sub(F.col("_group_newest"), n)
-
-    def fields(mask):
-        promoted, unpromoted = _promo_means(mask)
-        return F.struct(
-            sum0(_masked("revenue", mask)).alias("revenue"),
-            sum0(_masked("units_sold", mask)).alias("units_sold"),
-            sum0(_masked("inventory_value", mask)).alias("inventory_value"),
-            floored_lift(promoted, unpromoted).alias("promo_lift_floored"),
-            sum0(_masked("demand", mask)).alias("demand"),
-            (sum0(_masked("lost_demand", mask)) * F.avg(_masked("price", mask)))
-            .alias("lost_sales"))
-
-    agg = keyed.groupBy(*by).agg(*[fields(mask).alias(p) for p, mask in masks.items()])
-    return _period_rows(agg, list(by), list(masks), STORE_FIELDS)
+    """Branch KPIs per store for all time and the store's own trailing
+    windows (anchored on that store's newest date)."""
+    return _period_report(m, list(by), list(days), _store_struct, STORE_FIELDS)
 
 
 def promo_lift(m: DataFrame, by: tuple[str, ...] = ("store_id",)) -> DataFrame:
@@ -339,12 +371,22 @@ def epidemic_trend(m: DataFrame) -> DataFrame:
 
 
 def weather_impact(m: DataFrame) -> DataFrame:
-    """Mean revenue per weather condition against the mean over all records."""
-    overall = m.select(F.avg("revenue")).scalar()
-    return (m.where(F.col("weather_condition").isNotNull())
-            .groupBy("weather_condition").agg(F.avg("revenue").alias("mean_revenue"))
+    """Mean revenue per weather condition against the mean over all records.
+
+    One pass: revenue sums and counts per condition (NULL included), then the
+    overall mean from a window over those few rows; not a mean of means."""
+    groups = (m.groupBy("weather_condition")
+              .agg(F.sum("revenue").alias("_s"), F.count("revenue").alias("_n")))
+    everything = Window.partitionBy()
+    overall = F.sum("_s").over(everything) / F.sum("_n").over(everything)
+    return (groups.withColumn("_overall", overall)
+            .where(F.col("weather_condition").isNotNull())
+            .select("weather_condition",
+                    F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("mean_revenue"),
+                    "_overall")
             .select("weather_condition", "mean_revenue",
-                    F.when(overall != 0, (F.col("mean_revenue") / overall - 1) * 100)
+                    F.when(F.col("_overall") != 0,
+                           (F.col("mean_revenue") / F.col("_overall") - 1) * 100)
                     .alias("impact_pct")))
 
 
@@ -407,23 +449,40 @@ def inventory_aging(m: DataFrame) -> DataFrame:
 
 def executive_summary(m: DataFrame) -> DataFrame:
     """One row: revenue, best and worst region, top category, promotion lift,
-    stockout and overstock rates and mean turnover."""
-    regions = (m.where(F.col("region").isNotNull()).groupBy("region")
-               .agg(sum0("revenue").alias("total")))
-    categories = (m.where(F.col("category").isNotNull()).groupBy("category")
-                  .agg(sum0("revenue").alias("total")))
-    best = regions.select(F.min_by("region", F.struct(-F.col("total"), F.col("region")))).scalar()
-    worst = regions.select(F.min_by("region", F.struct(F.col("total"), F.col("region")))).scalar()
-    top = categories.select(
-        F.min_by("category", F.struct(-F.col("total"), F.col("category")))).scalar()
-    promoted, unpromoted = _promo_means()
-    return m.agg(
-        sum0("revenue").alias("revenue"),
-        best.alias("best_region"), worst.alias("worst_region"), top.alias("top_category"),
-        lift(promoted, unpromoted).alias("promo_lift"),
-        rate("is_stockout").alias("stockout_rate"),
-        rate("is_overstock").alias("overstock_rate"),
-        F.avg("inventory_turnover").alias("mean_turnover"))
+    stockout and overstock rates and mean turnover.
+
+    One pass over the records into partial sums per (region, category,
+    promotion); region and category totals come from windows over that small
+    table, and one aggregate picks the winners (ties to the smallest name)."""
+    promo = F.col("promotion")
+    parts = m.groupBy("region", "category", "promotion").agg(
+        F.sum("revenue").alias("s_rev"), F.count("revenue").alias("n_rev"),
+        F.count(F.lit(1)).alias("rows"),
+        count_if(F.col("is_stockout")).alias("stockouts"),
+        count_if(F.col("is_overstock")).alias("overstocks"),
+        F.sum("inventory_turnover").alias("s_turn"), F.count("inventory_turnover").alias("n_turn"))
+    by_region = F.coalesce(F.sum("s_rev").over(Window.partitionBy("region")), F.lit(0.0))
+    by_category = F.coalesce(F.sum("s_rev").over(Window.partitionBy("category")), F.lit(0.0))
+    ranked = parts.withColumn("_region_total", by_region).withColumn("_category_total", by_category)
+
+    def pick(name: str, total: str, highest: bool) -> Column:
+        key = -F.col(total) if highest else F.col(total)
+        return F.min_by(name, F.when(F.col(name).isNotNull(), F.struct(key, F.col(name))))
+
+    def mean_of(value: int) -> Column:
+        n = F.sum(F.when(promo == value, F.col("n_rev")))
+        return F.when(n > 0, F.sum(F.when(promo == value, F.col("s_rev"))) / n)
+
+    n_turn = F.sum("n_turn")
+    return ranked.agg(
+        sum0("s_rev").alias("revenue"),
+        pick("region", "_region_total", True).alias("best_region"),
+        pick("region", "_region_total", False).alias("worst_region"),
+        pick("category", "_category_total", True).alias("top_category"),
+        lift(mean_of(1), mean_of(0)).alias("promo_lift"),
+        (F.sum("stockouts") * 100.0 / F.sum("rows")).alias("stockout_rate"),
+        (F.sum("overstocks") * 100.0 / F.sum("rows")).alias("overstock_rate"),
+        F.when(n_turn > 0, F.sum("s_turn") / n_turn).alias("mean_turnover"))
 
 
 # Executive KPIs shown with a label: name and kind (money, count or rate).
