@@ -485,6 +485,29 @@ def executive_summary(m: DataFrame) -> DataFrame:
         F.when(n_turn > 0, F.sum("s_turn") / n_turn).alias("mean_turnover"))
 
 
+def competitor_gap_by_category(m: DataFrame) -> DataFrame:
+    """Per category and month: mean gap to the competitor's price and the
+    share of record days priced above it (rows with both prices)."""
+    both = F.col("price").isNotNull() & F.col("competitor_pricing").isNotNull()
+    return (m.where(F.col("category").isNotNull())
+            .groupBy("category", month_key(F.col("record_date")).alias("month"))
+            .agg(F.count(F.when(both, F.lit(1))).alias("priced_rows"),
+                 F.avg(F.col("price") - F.col("competitor_pricing")).alias("mean_price_gap"),
+                 (F.avg(F.when(both, (F.col("price") > F.col("competitor_pricing")).cast("int")))
+                  * 100).alias("above_competitor_pct")))
+
+
+def store_day_completeness(m: DataFrame, by: tuple[str, ...] = ("store_id",)) -> DataFrame:
+    """Per store: first and last record date, days with records and calendar
+    days in between without any record, to tell missing feeds from slow days."""
+    return (m.groupBy(*by)
+            .agg(F.min("record_date").alias("first_date"), F.max("record_date").alias("last_date"),
+                 F.countDistinct("record_date").alias("days_with_records"))
+            .withColumn("missing_days",
+                        (F.datediff("last_date", "first_date") + 1 - F.col("days_with_records"))
+                        .cast("long")))
+
+
 # Executive KPIs shown with a label: name and kind (money, count or rate).
 LABELLED_KPIS = [("revenue", "money"), ("units_sold", "count"), ("demand", "count"),
                  ("inventory_value", "money"), ("gross_profit", "money"),
@@ -724,3 +747,17 @@ SELECT period, kpi, v AS value,
        WHEN kind = 'money' THEN '$' || {_LABEL_NUM_SQL}
        ELSE {_LABEL_NUM_SQL} END AS label
 FROM u"""
+
+COMPETITOR_GAP_BY_CATEGORY_SQL = f"""WITH {METRICS_CTE_SQL}
+SELECT category, strftime(record_date, '%Y-%m') AS month,
+  count(*) FILTER (WHERE price IS NOT NULL AND competitor_pricing IS NOT NULL)::BIGINT AS priced_rows,
+  avg(price - competitor_pricing) AS mean_price_gap,
+  100 * avg(CASE WHEN price IS NOT NULL AND competitor_pricing IS NOT NULL
+                 THEN (price > competitor_pricing)::INT END) AS above_competitor_pct
+FROM m WHERE category IS NOT NULL GROUP BY category, month"""
+
+STORE_DAY_COMPLETENESS_SQL = f"""WITH {METRICS_CTE_SQL}
+SELECT store_id, min(record_date) AS first_date, max(record_date) AS last_date,
+  count(DISTINCT record_date)::BIGINT AS days_with_records,
+  (max(record_date) - min(record_date) + 1 - count(DISTINCT record_date))::BIGINT AS missing_days
+FROM m GROUP BY store_id"""

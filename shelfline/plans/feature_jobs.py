@@ -12,7 +12,7 @@ from ..schema import KEY
 from ..session import run_dir
 from ..sources.tables import read_model_scores
 from ..sources.writers import write_csv, write_parquet
-from .inputs import current, current_with_metrics
+from .inputs import current, current_with_metrics, reused
 
 
 def demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,21 +28,22 @@ def feature_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.chronological_split(current(spark, data_dir))
+    return FE.chronological_split(current(spark, data_dir, reuse=True))
 
 
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.encode_ids(FE.chronological_split(current(spark, data_dir)))
+    return FE.encode_ids(reused(FE.chronological_split(current(spark, data_dir, reuse=True))))
 
 
 def feature_matrix(cur: DataFrame) -> DataFrame:
-    """The model feature matrix of a current-records table."""
-    split = FE.chronological_split(cur)
+    """The model feature matrix of a current-records table; the split, read
+    by both the id codes and the matrix, is computed once."""
+    split = reused(FE.chronological_split(cur))
     return FE.model_feature_matrix(FE.build_feature_table(cur), split, FE.encode_ids(split))
 
 
 def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_matrix(current(spark, data_dir))
+    return feature_matrix(current(spark, data_dir, reuse=True))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str,
@@ -72,7 +73,7 @@ def revenue_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _materialized_matrix(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the feature matrix once so both models read a short lineage."""
-    write_parquet(feature_matrix(current(spark, data_dir)), f"{out_dir}/matrix")
+    write_parquet(feature_matrix(current(spark, data_dir, reuse=True)), f"{out_dir}/matrix")
     return spark.read.parquet(f"{out_dir}/matrix")
 
 
@@ -141,3 +142,7 @@ def attach_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.attach_forecasts(current(spark, data_dir), blended_scores(spark, data_dir))
 
 
+
+
+def forecast_bias_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.forecast_bias(blended_scores(spark, data_dir), by=("store_id",))

@@ -73,7 +73,7 @@ def inventory_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_vs_demand_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.inventory_vs_demand(current_with_metrics(spark, data_dir), n=14,
+    return reports.inventory_vs_demand(current_with_metrics(spark, data_dir, reuse=True), n=14,
                                        by=("store_id",))
 
 
@@ -86,7 +86,8 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_summary_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.inventory_summary(current_with_metrics(spark, data_dir), by=("store_id",))
+    return reports.inventory_summary(current_with_metrics(spark, data_dir, reuse=True),
+                                     by=("store_id",))
 
 
 def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +130,8 @@ def branch_report_all_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from ..operators import forecast
 
-    m = current_with_metrics(spark, data_dir)
-    kpis = (reports.store_kpis(m, days=()).drop("period", "demand"))
+    m = current_with_metrics(spark, data_dir, reuse=True)
+    kpis = reports.store_kpis(m, days=()).drop("period", "demand")
     best = (alerts.top_products(m, n=1, by=("store_id",))
             .select("store_id", F.col("product_id").alias("top_product")))
     counts = alerts.critical_alert_count(m, by=("store_id",))
@@ -152,3 +153,11 @@ def scoped_master_sql(spark: SparkSession, data_dir: str, sql: str | None = None
 
     return sql_access.query_master(spark, master_table(spark, data_dir),
                                    sql or sql_access.REGION_PERFORMANCE_SQL, store_id)
+
+
+def competitor_gap_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.competitor_gap_by_category(current_with_metrics(spark, data_dir))
+
+
+def store_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.store_day_completeness(current_with_metrics(spark, data_dir))

@@ -58,7 +58,10 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     try:
         return build_warehouse_tables(spark, landed(spark, data_dir), out_dir)
     except WarehouseValidationError:
-        return spark.createDataFrame([], master_table(spark, data_dir).schema)
+        c = clean(spark, data_dir)
+        schema = warehouse.master_table(warehouse.daily_fact(c), warehouse.stores_dim(c),
+                                        warehouse.store_products_dim(c)).schema
+        return spark.createDataFrame([], schema)
 
 
 def quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,24 +114,24 @@ def daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = clean(spark, data_dir)
+    c = clean(spark, data_dir, reuse=True)
     return warehouse.master_table(warehouse.daily_fact(c), warehouse.stores_dim(c),
                                   warehouse.store_products_dim(c))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = clean(spark, data_dir)
+    c = clean(spark, data_dir, reuse=True)
     return warehouse.constraint_violations(warehouse.stores_dim(c),
                                            warehouse.store_products_dim(c),
                                            warehouse.daily_fact(c))
 
 
 def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.current_stock(warehouse.daily_fact(clean(spark, data_dir)))
+    return warehouse.current_stock(warehouse.daily_fact(clean(spark, data_dir, reuse=True)))
 
 
 def latest_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.latest_day(clean(spark, data_dir))
+    return warehouse.latest_day(clean(spark, data_dir, reuse=True))
 
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,8 @@ CASES = {
     "slice_accuracy_by_store": (feature_jobs.slice_accuracy_by_store,
                                 forecast.SLICE_ACCURACY_BY_STORE_SQL),
     "attach_forecasts": (feature_jobs.attach_forecasts, forecast.ATTACH_FORECASTS_SQL),
+    "forecast_bias_by_store": (feature_jobs.forecast_bias_by_store,
+                               forecast.FORECAST_BIAS_BY_STORE_SQL),
     "log_documents": (retrieval_jobs.log_documents, retrieval.LOG_DOCUMENTS_SQL),
     "log_metadata": (retrieval_jobs.log_metadata, retrieval.LOG_METADATA_SQL),
     "dated_log_candidates": (retrieval_jobs.dated_log_candidates,
@@ -61,7 +63,8 @@ for _name in ["overview_kpis", "executive_kpis", "warehouse_kpis", "store_kpis",
               "inventory_health_by_store", "weather_impact", "weather_totals",
               "stock_status_by_category", "overstock_by_category", "inventory_aging",
               "inventory_vs_demand_by_store", "lost_revenue_by_store", "executive_summary",
-              "inventory_summary_by_store", "stockout_risk", "kpi_labels"]:
+              "inventory_summary_by_store", "stockout_risk", "kpi_labels",
+              "competitor_gap_by_category", "store_day_completeness"]:
     CASES[_name] = (getattr(report_jobs, _name), getattr(reports, _name.upper() + "_SQL"))
 for _name in ["top_products_by_store", "top_products_chain", "slow_movers",
               "frequent_stockouts", "reorder_alerts", "low_stock_alerts_by_store"]:
