@@ -211,3 +211,11 @@ def test_aging_always_five_buckets(spark):
     out = reports.inventory_aging(df).collect()
     assert [r.bucket for r in out] == ["0–30d", "31–60d", "61–90d", "91–120d", "120d+"]
     assert sum(r.pct for r in out) == pytest.approx(100.0)
+
+
+def test_sorted_codes_across_many_ranges(spark):
+    ids = [f"P{i:05d}" for i in range(0, 600, 3)] + ["A", "Z", " S1", "s1", "S1"] + ["P00003"] * 4
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    got = {r.id: r.code for r in features.sorted_codes(df, "id", sample_size=12).collect()}
+    expected = {v: i for i, v in enumerate(sorted(set(ids)))}
+    assert got == expected
