@@ -149,24 +149,40 @@ def upsert_daily_records(spark: SparkSession, landed_path: str, table: str,
     """Merge landed batches into the current-records table by key, the latest
     landed version winning.
 
-    Each batch appends its own latest version per key to a change log; the
-    current table is the latest version per key over the whole log. Taking a
-    maximum is order-free, so any split into batches, replays and restarts
-    give the same table. After the stream catches up the table is compacted
-    to ``{table}/current`` and returned."""
-    changes = f"{table}/changes"
+    Each batch appends its own latest version per key to a change log
+    partitioned by batch and record month. After the stream catches up, only
+    the months that batches since the last compaction touched are rebuilt,
+    each as the latest version per key over that month's log, and written
+    over that month's partition of ``{table}/current``. Taking a maximum is
+    order-free, so any split into batches, replays and restarts give the same
+    table, and late records only rewrite their own month."""
+    changes, current = f"{table}/changes", f"{table}/current"
+    marker = f"{table}/compacted_through"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(latest_per_key(mergeable_rows(batch, cutoff)), changes, batch_id)
+        latest = latest_per_key(mergeable_rows(batch, cutoff))
+        _write_batch(latest.withColumn("record_month", month_key(F.col("record_date"))),
+                     changes, batch_id, ["record_month"])
 
     _run(landed_stream(spark, landed_path, files_per_batch), handle, checkpoint,
          "upsert_daily_records")
     if not path_exists(spark, changes):
         from ..schema import CURRENT_SCHEMA
         return spark.createDataFrame([], CURRENT_SCHEMA)
-    log = spark.read.parquet(changes).drop("batch_id")
-    latest_per_key(log).write.mode("overwrite").parquet(f"{table}/current")
-    return spark.read.parquet(f"{table}/current")
+    done = (spark.read.parquet(marker).first()[0] if path_exists(spark, marker) else -1)
+    log = spark.read.parquet(changes)
+    newest = log.select(F.max("batch_id")).first()[0]
+    if newest > done:
+        months = [r[0] for r in log.where(F.col("batch_id") > done)
+                  .select("record_month").distinct().collect()]
+        rebuilt = latest_per_key(log.where(F.col("record_month").isin(months))
+                                 .drop("batch_id", "record_month"))
+        (rebuilt.withColumn("record_month", month_key(F.col("record_date")))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("record_month").parquet(current))
+        spark.createDataFrame([(int(newest),)], "batch_id long").write.mode(
+            "overwrite").parquet(marker)
+    return spark.read.parquet(current).drop("record_month")
 
 
 # Reference SQL (DuckDB): the final store-day totals equal a batch aggregate
