@@ -146,3 +146,7 @@ def attach_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_bias_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.forecast_bias(blended_scores(spark, data_dir), by=("store_id",))
+
+
+def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.price_change_events(current(spark, data_dir))
