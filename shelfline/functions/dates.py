@@ -54,3 +54,12 @@ def month_key(d: Column) -> Column:
 def day_key(d: Column) -> Column:
     """Sortable day text, 'yyyy-MM-dd'."""
     return F.date_format(d, "yyyy-MM-dd")
+
+
+def period_key(d: Column, grain: str = "month") -> Column:
+    """Sortable period text of a date: 'yyyy-MM' for months, 'yyyy-MM-dd' for days."""
+    if grain == "month":
+        return month_key(d)
+    if grain == "day":
+        return day_key(d)
+    raise ValueError(f"unknown grain: {grain}")

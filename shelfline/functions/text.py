@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def _col(c: Column | str) -> Column:
@@ -75,3 +75,19 @@ def number_label(x: Column | str, money: bool = False) -> Column:
 def rate_label(x: Column | str) -> Column:
     x = _col(x)
     return F.when(x.isNull(), F.lit(None)).otherwise(F.concat(fixed(x, 1), F.lit("%")))
+
+
+def with_labels(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    """Add ``<col>_label`` display columns: kind 'money' ($ and K/M),
+    'count' (K/M) or 'rate' (one decimal and %)."""
+    labels = []
+    for col, kind in kinds.items():
+        value = F.col(col).cast("double")
+        if kind == "rate":
+            label = rate_label(value)
+        elif kind in ("money", "count"):
+            label = number_label(value, money=(kind == "money"))
+        else:
+            raise ValueError(f"unknown label kind: {kind}")
+        labels.append(label.alias(f"{col}_label"))
+    return df.select("*", *labels)

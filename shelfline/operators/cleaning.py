@@ -54,6 +54,37 @@ def clean_daily_ops(landed: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
             .select(*SOURCE_COLUMNS))
 
 
+def fill_missing(df: DataFrame) -> DataFrame:
+    """Missing numbers become 0 and missing flags false; text stays NULL."""
+    numeric = [f.name for f in df.schema.fields
+               if f.dataType.typeName() in ("long", "integer", "double", "float", "short")]
+    flags = [f.name for f in df.schema.fields if f.dataType.typeName() == "boolean"]
+    out = df.fillna(0, subset=numeric) if numeric else df
+    return out.fillna(False, subset=flags) if flags else out
+
+
+def for_store(df: DataFrame, store_id: str | None = None) -> DataFrame:
+    """Rows of one store, or every row when ``store_id`` is None."""
+    return df if store_id is None else df.where(F.col("store_id") == store_id)
+
+
+def trailing_days(df: DataFrame, days: int | None = None, by: tuple[str, ...] = (),
+                  col: str = "record_date") -> DataFrame:
+    """Rows dated on or after the newest date minus ``days`` (both ends kept),
+    the newest date taken per ``by`` group; ``None`` keeps all time.
+
+    The per-group newest date is a small aggregate joined back on the group
+    keys (a one-value subquery without groups), never a window over rows."""
+    if days is None:
+        return df
+    if not by:
+        newest = df.select(F.max(col)).scalar()
+        return df.where(F.col(col) >= F.date_sub(newest, days))
+    newest = df.groupBy(*by).agg(F.max(col).alias("_newest"))
+    return (df.join(newest, list(by), "inner")
+            .where(F.col(col) >= F.date_sub(F.col("_newest"), days)).drop("_newest"))
+
+
 def parse_record_dates(landed: DataFrame) -> DataFrame:
     """Each distinct raw date text, the day it denotes and how many rows hold it."""
     return (landed.where(F.col("record_date").isNotNull())

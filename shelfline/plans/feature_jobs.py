@@ -10,8 +10,8 @@ from ..operators import forecast as FC
 from ..operators import models as MD
 from ..schema import KEY
 from ..session import run_dir
-from ..sources.tables import read_model_scores
-from ..sources.writers import write_csv, write_parquet
+from ..sources.tables import read_forecasts, read_model_scores
+from ..sources.writers import write_features, write_forecasts, write_parquet
 from .inputs import current, current_with_metrics, reused
 
 
@@ -57,9 +57,8 @@ def build_feature_table(spark: SparkSession, data_dir: str,
     stored = spark.read.parquet(f"{out_dir}/features_parquet")
     split = FE.chronological_split(stored).select(*KEY, "part")
     parts = stored.join(split, KEY, "inner")
-    write_csv(stored, f"{out_dir}/features")
-    write_csv(parts.where(F.col("part") == "train").drop("part"), f"{out_dir}/train")
-    write_csv(parts.where(F.col("part") == "test").drop("part"), f"{out_dir}/test")
+    write_features(stored, parts.where(F.col("part") == "train").drop("part"),
+                   parts.where(F.col("part") == "test").drop("part"), out_dir)
     return stored.select(*FE.FEATURE_COLUMNS)
 
 
@@ -111,11 +110,8 @@ def forecast_demand(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     .withColumnRenamed("prediction", "forecast_boosted"), KEY, "inner")
               .join(actual, KEY, "inner"))
     blended = FC.blend_forecasts(scores)
-    write_csv(blended, f"{out_dir}/forecasts")
-    return spark.read.schema(
-        "record_date date, store_id string, product_id string, demand bigint, "
-        "forecast_forest double, forecast_boosted double, forecast_ensemble double"
-    ).option("header", True).csv(f"{out_dir}/forecasts")
+    write_forecasts(blended, f"{out_dir}/forecasts")
+    return read_forecasts(spark, f"{out_dir}/forecasts")
 
 
 def blended_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,27 @@ SHEET_UPLOADS_SCHEMA = T.StructType([
     T.StructField("uploaded_at", T.TimestampType(), True),
     T.StructField("body", T.StringType(), True),
 ])
+
+FORECASTS_SCHEMA = T.StructType([
+    T.StructField("record_date", T.DateType(), True),
+    T.StructField("store_id", T.StringType(), True),
+    T.StructField("product_id", T.StringType(), True),
+    T.StructField("demand", T.LongType(), True),
+    T.StructField("forecast_forest", T.DoubleType(), True),
+    T.StructField("forecast_boosted", T.DoubleType(), True),
+    T.StructField("forecast_ensemble", T.DoubleType(), True),
+])
+
+_DOUBLES = ["demand_lag_1", "demand_lag_7", "demand_lag_30", "price_lag_1", "demand_mean_7",
+            "demand_mean_30", "demand_std_7", "demand_std_30", "demand_max_7", "revenue",
+            "inventory_value"]
+FEATURES_SCHEMA = T.StructType(
+    list(CLEAN_SCHEMA.fields)
+    + [T.StructField(n, T.DoubleType(), True) for n in _DOUBLES]
+    + [T.StructField("lost_demand", T.LongType(), True),
+       T.StructField("is_stockout", T.BooleanType(), True),
+       T.StructField("is_overstock", T.BooleanType(), True)]
+    + [T.StructField(n, T.DoubleType(), True) for n in
+       ["sell_through_rate", "inventory_turnover", "coverage_days", "price_gap", "gross_profit"]]
+    + [T.StructField("feature_text", T.StringType(), True)]
+)

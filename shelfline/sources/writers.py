@@ -18,8 +18,29 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a CSV table with a header row and ISO dates."""
+    """Replace a CSV table with a header row and ISO dates. Text is written
+    as stored: Spark would otherwise trim leading and trailing spaces."""
     (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
      .csv(path))
+
+
+def write_features(full: DataFrame, train: DataFrame, test: DataFrame, root: str) -> None:
+    """The feature table and its train and test parts as CSV with headers."""
+    write_csv(full, f"{root}/features")
+    write_csv(train, f"{root}/train")
+    write_csv(test, f"{root}/test")
+
+
+def write_forecasts(df: DataFrame, path: str) -> None:
+    """The forecast table as CSV with ISO dates and text ids."""
+    write_csv(df, path)
+
+
+def write_log_index(index: DataFrame, path: str) -> None:
+    """Replace the searchable index, range-partitioned and sorted by store and
+    date so that store and date filters skip files by their statistics."""
+    write_parquet(index.repartitionByRange("store_id", "date"), path,
+                  sort_by=["store_id", "date", "log_id"])
