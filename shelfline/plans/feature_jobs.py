@@ -16,22 +16,27 @@ from .inputs import current, current_with_metrics, reused
 
 
 def demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand 1, 7 and 30 rows back and price 1 row back for every current record."""
     return FE.demand_lags(current(spark, data_dir))
 
 
 def rolling_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 7- and 30-row demand mean and sample deviation, 7-row maximum."""
     return FE.rolling_demand_stats(current(spark, data_dir))
 
 
 def feature_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current record as one labelled line of its raw fields."""
     return current(spark, data_dir).select(*KEY, FE.feature_text().alias("feature_text"))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position of every current record in date order and its train or test part."""
     return FE.chronological_split(current(spark, data_dir, reuse=True))
 
 
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and product codes: rank among training ids, -1 for ids seen only in test."""
     return FE.encode_ids(reused(FE.chronological_split(current(spark, data_dir, reuse=True))))
 
 
@@ -43,6 +48,7 @@ def feature_matrix(cur: DataFrame) -> DataFrame:
 
 
 def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part, demand target and the numeric model features of every current record."""
     return feature_matrix(current(spark, data_dir, reuse=True))
 
 
@@ -63,10 +69,12 @@ def build_feature_table(spark: SparkSession, data_dir: str,
 
 
 def demand_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, a straight-line trend of daily demand seven days ahead with a band."""
     return FC.demand_trend_forecast(current_with_metrics(spark, data_dir), horizon=7)
 
 
 def revenue_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, a straight-line trend of monthly revenue three months ahead with a band."""
     return FC.revenue_trend_forecast(current_with_metrics(spark, data_dir), horizon=3)
 
 
@@ -115,34 +123,42 @@ def forecast_demand(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def blended_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored model predictions clipped, rounded and blended."""
     return FC.blend_forecasts(read_model_scores(spark, data_dir))
 
 
 def blend_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored model predictions in the forecast table's form."""
     return blended_scores(spark, data_dir)
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out MAE, RMSE and R-squared of each stored forecast."""
     return FC.forecast_metrics(blended_scores(spark, data_dir))
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and day, actual demand beside the summed predictions."""
     return FC.forecast_timeline(blended_scores(spark, data_dir), by=("store_id",))
 
 
 def slice_accuracy_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store with more than ten complete rows, MAE and R-squared of both models."""
     return FC.slice_accuracy(blended_scores(spark, data_dir), by=("store_id",))
 
 
 def attach_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored forecasts beside every current record, NULL where it was not scored."""
     return FC.attach_forecasts(current(spark, data_dir), blended_scores(spark, data_dir))
 
 
 
 
 def forecast_bias_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, mean signed error of each stored forecast."""
     return FC.forecast_bias(blended_scores(spark, data_dir), by=("store_id",))
 
 
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record days whose price moved at least 10% from the series' previous day."""
     return FE.price_change_events(current(spark, data_dir))

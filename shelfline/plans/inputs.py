@@ -20,18 +20,22 @@ def reused(df: DataFrame) -> DataFrame:
 
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed daily records as they arrived."""
     return read_daily_ops(spark, data_dir)
 
 
 def clean(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """The clean panel; ``reuse`` checkpoints it for jobs that read it several times."""
     df = clean_daily_ops(read_daily_ops(spark, data_dir))
     return reused(df) if reuse else df
 
 
 def current(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """Current records, latest landed version per key; ``reuse`` checkpoints them."""
     df = current_records(read_daily_ops(spark, data_dir))
     return reused(df) if reuse else df
 
 
 def current_with_metrics(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """Current records with every row metric."""
     return with_metrics(current(spark, data_dir, reuse))

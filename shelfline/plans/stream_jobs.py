@@ -19,16 +19,19 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_clean_daily_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean landed records as a stream, each distinct record once."""
     sink, checkpoint = _folders(spark, "stream_clean")
     return S.stream_clean_daily_ops(spark, table_path(data_dir, "daily_ops"), sink, checkpoint)
 
 
 def stream_store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-store daily revenue, units and demand kept as records stream in."""
     sink, checkpoint = _folders(spark, "stream_revenue")
     return S.stream_store_daily_revenue(spark, table_path(data_dir, "daily_ops"), sink,
                                         checkpoint)
 
 
 def upsert_daily_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-records table kept up to date from streamed batches."""
     table, checkpoint = _folders(spark, "current_records")
     return S.upsert_daily_records(spark, table_path(data_dir, "daily_ops"), table, checkpoint)

@@ -90,36 +90,44 @@ def quarantine_daily_ops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that keep several versions after cleaning."""
     return cleaning.record_key_conflicts(clean(spark, data_dir))
 
 
 def store_region_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores filed under more than one region text."""
     return cleaning.store_region_conflicts(clean(spark, data_dir))
 
 
 def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-product pairs filed under more than one category text."""
     return cleaning.category_conflicts(clean(spark, data_dir))
 
 
 def stores_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store dimension of the clean panel."""
     return warehouse.stores_dim(clean(spark, data_dir))
 
 
 def store_products_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store-product dimension of the clean panel."""
     return warehouse.store_products_dim(clean(spark, data_dir))
 
 
 def daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily fact table of the clean panel."""
     return warehouse.daily_fact(clean(spark, data_dir))
 
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide master table: fact rows, row metrics and both dimensions."""
     c = clean(spark, data_dir, reuse=True)
     return warehouse.master_table(warehouse.daily_fact(c), warehouse.stores_dim(c),
                                   warehouse.store_products_dim(c))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaches of the warehouse's key, not-null, check and foreign-key rules."""
     c = clean(spark, data_dir, reuse=True)
     return warehouse.constraint_violations(warehouse.stores_dim(c),
                                            warehouse.store_products_dim(c),
@@ -127,10 +135,12 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock of each series on its own newest date."""
     return warehouse.current_stock(warehouse.daily_fact(clean(spark, data_dir, reuse=True)))
 
 
 def latest_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows on the newest date of the whole panel."""
     return warehouse.latest_day(clean(spark, data_dir, reuse=True))
 
 

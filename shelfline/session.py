@@ -20,8 +20,10 @@ DEFAULT_CONF = {
 
 
 def get_session(master: str | None = None, app_name: str = "shelfline",
-                shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """Build or reuse a session with adaptive execution and a UTC clock."""
+                shuffle_partitions: int | None = None,
+                conf: dict[str, str] | None = None) -> SparkSession:
+    """Build or reuse a session with adaptive execution and a UTC clock;
+    ``conf`` adds or overrides Spark settings (for example driver memory)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -29,8 +31,8 @@ def get_session(master: str | None = None, app_name: str = "shelfline",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark

@@ -25,6 +25,6 @@ def sf01(data_root):
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(master="local[*]", shuffle_partitions=8, app_name="shelfline-tests",
-                          spark__driver__memory="4g")
+                          conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
