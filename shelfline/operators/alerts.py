@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.text import rint_round
-from .reports import count_if, sum0
+from .reports import METRICS_CTE_SQL, count_if, sum0
 
 
 def _ranked(df: DataFrame, order: list[Column], n: int, by: tuple[str, ...]) -> DataFrame:
@@ -105,7 +105,6 @@ def critical_alert_count(m: DataFrame, by: tuple[str, ...] = ("store_id",)) -> D
 
 
 # Reference SQL (DuckDB) for the lists and alerts.
-from .reports import METRICS_CTE_SQL  # current records with metrics, CTE m
 
 TOP_PRODUCTS_BY_STORE_SQL = f"""WITH {METRICS_CTE_SQL}
 SELECT store_id, row_number() OVER (PARTITION BY store_id ORDER BY coalesce(sum(units_sold), 0) DESC, product_id)::INT AS rank,

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.dates import month_key
 from ..functions.text import number_label, rate_label, rint_round
+from .current import CURRENT_CTE_SQL
 
 
 def sum0(c: Column | str) -> Column:
@@ -530,7 +531,6 @@ def kpi_labels(kpis: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the reports, over current records with metrics.
-from .current import CURRENT_CTE_SQL  # the current records as a CTE named cur
 
 METRICS_CTE_SQL = f"""{CURRENT_CTE_SQL},
 m AS (SELECT *,

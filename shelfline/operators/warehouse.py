@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions import metrics as M
 from ..schema import FACT_COLUMNS, MASTER_COLUMNS, SERIES
+from .cleaning import CLEAN_CTE_SQL
 
 RETAIL_BRANCH = "Retail_Branch"
 LOCATION_TYPES = ("Retail_Branch", "Warehouse")  # allowed store location types
@@ -147,7 +148,6 @@ def constraint_violations(stores: DataFrame, store_products: DataFrame,
 
 
 # Reference SQL (DuckDB) for the warehouse tables, over the clean CTE.
-from .cleaning import CLEAN_CTE_SQL  # the clean panel as a CTE named clean
 
 STORES_DIM_SQL = f"""WITH {CLEAN_CTE_SQL}
 SELECT DISTINCT store_id, region, 'Retail_Branch' AS location_type FROM clean"""

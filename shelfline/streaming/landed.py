@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.dates import month_key, parse_record_date
 from ..functions.metrics import revenue
-from ..operators.cleaning import CUTOFF, drop_blank_rows
+from ..operators.cleaning import CLEAN_CTE_SQL, CUTOFF, drop_blank_rows
 from ..operators.current import latest_per_key, mergeable_rows
 from ..schema import LANDED_SCHEMA, SOURCE_COLUMNS
 from ..session import path_exists
@@ -187,7 +187,6 @@ def upsert_daily_records(spark: SparkSession, landed_path: str, table: str,
 
 # Reference SQL (DuckDB): the final store-day totals equal a batch aggregate
 # over the clean panel.
-from ..operators.cleaning import CLEAN_CTE_SQL  # the clean panel as CTE clean
 
 STREAM_STORE_DAILY_REVENUE_SQL = f"""WITH {CLEAN_CTE_SQL}
 SELECT store_id, record_date, sum(units_sold * price * (1 - discount / 100)) AS revenue,
