@@ -162,3 +162,8 @@ def forecast_bias_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record days whose price moved at least 10% from the series' previous day."""
     return FE.price_change_events(current(spark, data_dir))
+
+
+def stockout_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive stocked-out record days per series with lost demand."""
+    return FE.stockout_streaks(current(spark, data_dir))

@@ -219,3 +219,13 @@ def test_sorted_codes_across_many_ranges(spark):
     got = {r.id: r.code for r in features.sorted_codes(df, "id", sample_size=12).collect()}
     expected = {v: i for i, v in enumerate(sorted(set(ids)))}
     assert got == expected
+
+
+def test_stockout_streaks(spark):
+    # demand 5 each day; stock 9, 1, 2, 9, 0 -> runs on days 2-3 and day 5
+    rows = [(dt.date(2024, 1, d), "S", "P", inv, 5, 3) for d, inv in zip(range(1, 6), (9, 1, 2, 9, 0))]
+    df = spark.createDataFrame(rows, "record_date date, store_id string, product_id string, "
+                                     "inventory_level long, demand long, units_sold long")
+    runs = sorted((r.first_date.day, r.last_date.day, r.days, r.lost_demand)
+                  for r in features.stockout_streaks(df).collect())
+    assert runs == [(2, 3, 2, 4), (5, 5, 1, 2)]

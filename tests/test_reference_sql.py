@@ -53,6 +53,7 @@ CASES = {
     "forecast_bias_by_store": (feature_jobs.forecast_bias_by_store,
                                forecast.FORECAST_BIAS_BY_STORE_SQL),
     "price_change_events": (feature_jobs.price_change_events, features.PRICE_CHANGE_EVENTS_SQL),
+    "stockout_streaks": (feature_jobs.stockout_streaks, features.STOCKOUT_STREAKS_SQL),
     "log_documents": (retrieval_jobs.log_documents, retrieval.LOG_DOCUMENTS_SQL),
     "log_metadata": (retrieval_jobs.log_metadata, retrieval.LOG_METADATA_SQL),
     "dated_log_candidates": (retrieval_jobs.dated_log_candidates,
