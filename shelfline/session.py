@@ -72,15 +72,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/shelfline/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can touch a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
@@ -89,4 +80,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["get_session", "shared_dir", "run_dir", "local_path", "path_exists"]
+__all__ = ["get_session", "shared_dir", "run_dir", "path_exists"]

@@ -85,3 +85,12 @@ def test_with_labels(spark):
     df = spark.createDataFrame([(2_500_000.0, 12.34, 1500)], "revenue double, rate double, units long")
     row = with_labels(df, {"revenue": "money", "rate": "rate", "units": "count"}).first()
     assert (row.revenue_label, row.rate_label, row.units_label) == ("$2.50M", "12.3%", "1.5K")
+
+
+def test_period_keys(spark):
+    from shelfline.functions.dates import period_key
+    df = spark.createDataFrame([(dt.date(2024, 2, 9),)], "d date")
+    row = df.select(period_key(F.col("d"), "month").alias("m"), period_key(F.col("d"), "day").alias("x")).first()
+    assert (row.m, row.x) == ("2024-02", "2024-02-09")
+    with pytest.raises(ValueError):
+        period_key(F.col("d"), "week")
