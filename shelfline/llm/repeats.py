@@ -21,50 +21,61 @@ ENTRIES_A_BLOCK = 1 << 20
 _BLOCK_SCHEMA = "bucket int, size int, entries binary"
 
 
-def _block_rows(entries: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
-    """Pack entries by bucket; column ``known`` marks keys seen to repeat."""
+def _packed(column: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each value, all first bytes first: the upper
+    bytes of small numbers then compress to nothing."""
+    return column.view(np.uint8).reshape(len(column), -1)[:, :width].T.tobytes()
+
+
+def _unpacked(blob: bytes, at: int, size: int, width: int, kind: str) -> np.ndarray:
+    wide = np.zeros((size, np.dtype(kind).itemsize), np.uint8)
+    wide[:, :width] = np.frombuffer(blob, np.uint8, size * width, at).reshape(width, size).T
+    return wide.view(kind).ravel()
+
+
+def _block_rows(entries: dict[str, np.ndarray], widths: list[int], buckets: int) -> pa.RecordBatch:
+    """Pack entries by bucket. A last column tells what is known of each key:
+    0 seen once here, 1 repeated, 2 repeated and sent only to be reported."""
     keys = entries["key"]
     order = np.argsort(keys, kind="stable")
-    ranked = keys[order]
-    same = ranked[1:] == ranked[:-1]
+    same = keys[order][1:] == keys[order][:-1]
     known = np.zeros(len(keys), np.uint8)
-    later = np.zeros(len(keys), bool)
-    known[order[1:][same]] = 1
-    later[order[1:][same]] = True
     known[order[:-1][same]] = 1
+    known[order[1:][same]] = 2
     target = (keys % np.uint64(buckets)).astype(np.int32)
-    where = np.flatnonzero(later)
-    target[where] = (np.arange(len(where)) + int(keys[0] % np.uint64(buckets))) % buckets
-    known[where] = 2
+    spread = order[1:][same]
+    target[spread] = (np.arange(len(spread)) + target[0]) % buckets
     order = np.argsort(target, kind="stable")
     target = target[order]
     cuts = np.concatenate([[0], np.flatnonzero(target[1:] != target[:-1]) + 1, [len(target)]])
-    columns = [np.ascontiguousarray(c[order]) for c in (*entries.values(), known)]
-    blobs = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(cuts[:-1], cuts[1:])]
+    columns = [np.ascontiguousarray(c[order]) for c in (keys // np.uint64(buckets), *list(entries.values())[1:], known)]
+    blobs = [b"".join(_packed(c[a:b], w) for c, w in zip(columns, widths)) for a, b in zip(cuts[:-1], cuts[1:])]
     return pa.RecordBatch.from_arrays(
         [pa.array(target[cuts[:-1]], pa.int32()), pa.array(np.diff(cuts), pa.int32()),
          pa.array(blobs, pa.binary())], ["bucket", "size", "entries"])
 
 
 def repeated_entries(rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[dict[str, np.ndarray]]],
-                     fields: dict[str, str], partitions: int, buckets: int | None = None) -> DataFrame:
+                     fields: dict[str, str], partitions: int, key_bytes: int = 8) -> DataFrame:
     """Entries whose key occurs more than once among all that ``produce`` gives.
 
     ``produce`` turns a batch of ``rows`` into dicts of equally long arrays:
     ``key`` (uint64) and the given ``fields`` (name: numpy type, int32 or
-    int64). The result has the column ``key`` (long) and one for each field.
-    Buckets are handled one after the other, so memory depends on the entries
-    of one bucket: choose ``buckets`` to grow with the input.
+    int64), which are the columns of the result. With fewer ``key_bytes`` the
+    key is cut to so many bytes beside its bucket; a few entries may then be
+    returned wrongly, never missed. Each partition handles its eight buckets
+    one after the other, so memory depends on the entries of one bucket.
     """
-    buckets = buckets or partitions * 8
-    types = {"key": "<u8", **{k: np.dtype(v).str for k, v in fields.items()}}
+    buckets = partitions * 8
+    types = {"key": "<u8", **{k: np.dtype(v).str for k, v in fields.items()}, "known": "|u1"}
+    widths = [key_bytes, *[np.dtype(v).itemsize for v in fields.values()], 1]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict[str, np.ndarray]] = []
         count = 0
 
         def joined() -> dict[str, np.ndarray]:
-            return {k: np.concatenate([h[k].astype(t, copy=False) for h in held]) for k, t in types.items()}
+            return {k: np.concatenate([h[k].astype(types[k], copy=False) for h in held]) for k in ("key", *fields)}
 
         for batch in batches:
             for entries in produce(batch):
@@ -73,22 +84,21 @@ def repeated_entries(rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterat
                 held.append(entries)
                 count += len(entries["key"])
                 if count >= ENTRIES_A_BLOCK:
-                    yield _block_rows(joined(), buckets)
+                    yield _block_rows(joined(), widths, buckets)
                     held, count = [], 0
         if count:
-            yield _block_rows(joined(), buckets)
+            yield _block_rows(joined(), widths, buckets)
 
     def settle(blocks: list[tuple[int, bytes]]) -> pa.RecordBatch | None:
-        parts: dict[str, list[np.ndarray]] = {k: [] for k in (*types, "known")}
+        parts: dict[str, list[np.ndarray]] = {k: [] for k in types}
         for size, blob in blocks:
             at = 0
-            for name, kind in (*types.items(), ("known", "|u1")):
-                parts[name].append(np.frombuffer(blob, kind, size, at))
-                at += size * np.dtype(kind).itemsize
+            for (name, kind), width in zip(types.items(), widths):
+                parts[name].append(_unpacked(blob, at, size, width, kind))
+                at += size * width
         columns = {k: np.concatenate(v) for k, v in parts.items()}
-        known = columns.pop("known")
-        repeated = known > 0
-        asked = np.flatnonzero(known < 2)
+        repeated = columns["known"] > 0
+        asked = np.flatnonzero(columns["known"] < 2)
         keys = columns["key"][asked]
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
@@ -96,9 +106,7 @@ def repeated_entries(rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterat
         repeated[asked[order[:-1][same]]] = True
         if not repeated.any():
             return None
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c[repeated].view("<i8") if k == "key" else c[repeated]) for k, c in columns.items()],
-            list(columns))
+        return pa.RecordBatch.from_arrays([pa.array(columns[k][repeated]) for k in fields], list(fields))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, held = None, []
@@ -114,7 +122,7 @@ def repeated_entries(rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterat
             yield out
 
     names = {"<i4": "int", "<i8": "long"}
-    schema = "key long, " + ", ".join(f"{k} {names[t]}" for k, t in types.items() if k != "key")
+    schema = ", ".join(f"{k} {names[types[k]]}" for k in fields)
     return (rows.mapInArrow(pack, _BLOCK_SCHEMA)
             .repartition(partitions, "bucket").sortWithinPartitions("bucket")
             .mapInArrow(unpack, schema))

@@ -7,17 +7,22 @@ from pyspark.sql import DataFrame, functions as F
 ROW, TEXT, REST = "row_key", "row_text", "row_rest"
 
 
-def keyed(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Rows as (row_key, row_text, row_rest): a 64-bit hash of the whole row,
-    its text (NULL as empty) and every column as one struct.
+def keyed(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Rows as (row_key, row_text, row_rest): a number that names the row, its
+    text (NULL as empty) and all other columns as one struct.
 
-    The key comes from the row's content, so a task that runs again gives the
-    same keys. Rows that are equal in all columns share a key.
+    An integer ``key`` column without NULLs or repeats is that number, as small
+    numbers pack well. Otherwise it is a hash of the whole row: a task that
+    runs again gives the same, and rows equal in all columns share one.
     """
-    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text])
-    hashed = [F.col(f"`{c}`").cast("string") for c in documents.columns if c != text]
-    return documents.select(F.xxhash64(F.col(f"`{text}`"), *hashed).alias(ROW),
-                            F.coalesce(F.col(f"`{text}`"), F.lit("")).alias(TEXT), whole.alias(REST))
+    others = [F.col(f"`{c}`") for c in documents.columns if c != text]
+    number = F.xxhash64(F.col(f"`{text}`"), *[c.cast("string") for c in others])
+    if dict(documents.dtypes).get(key) in ("tinyint", "smallint", "int", "bigint"):
+        doubtful = documents.groupBy(F.col(f"`{key}`").alias("k")).count().where("k is null or count > 1")
+        if doubtful.isEmpty():
+            number = F.col(f"`{key}`").cast("long")
+    return documents.select(number.alias(ROW), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias(TEXT),
+                            F.struct(F.lit(0).alias("_"), *others).alias(REST))
 
 
 def restored(df: DataFrame, columns: list[str], text: str = "text", added: tuple[str, ...] = ()) -> DataFrame:

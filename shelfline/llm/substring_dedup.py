@@ -90,7 +90,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, text: str =
         return found.groupBy(ROW).agg(F.collect_set("place").alias("places"))
 
     fields = {ROW: "int64", "place": "int32"}
-    likely = by_row(repeated_entries(rows.select(ROW, TEXT), anchors, fields, parts))
+    likely = by_row(repeated_entries(rows.select(ROW, TEXT), anchors, fields, parts, key_bytes=5))
     found = by_row(repeated_entries(rows.join(likely, ROW).select(ROW, TEXT, "places"), windows, fields, parts))
     rest = rows.schema[REST].dataType.simpleString()
     cleaned = (rows.join(found, ROW, "left").select(TEXT, REST, "places")
