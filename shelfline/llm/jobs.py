@@ -9,6 +9,8 @@ from .line_dedup import remove_repeated_lines
 from .packing import pack_documents
 from .quality_rules import judged_documents
 from .substring_dedup import remove_repeated_passages
+from .suffix_dedup import remove_repeated_strings
+from .vector_dedup import link_vectors
 
 
 def documents_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +54,16 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return pack_documents(documents_of(spark, data_dir), word_file())
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its near-duplicates by cosine and their group."""
+    return link_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its bytes, those removed as part of a repeated string of
+    400 bytes, and a digest of the rest."""
+    documents = documents_of(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_strings(documents, as_bytes=True).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))

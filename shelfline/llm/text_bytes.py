@@ -60,7 +60,7 @@ class Hashed:
 
     def windows(self, length: int) -> np.ndarray:
         """Hash of every stretch of ``length`` symbols, by its start."""
-        n = len(self.sums) - length
+        n = len(self.sums) - length  # starts, the last window included
         if n <= 0:
             return np.zeros(0, np.uint64)
         value = (self.sums[length:] - self.sums[:n]) * self.down[:n]
