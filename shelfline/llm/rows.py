@@ -20,7 +20,7 @@ def keyed(documents: DataFrame, text: str = "text", key: str = "doc_id") -> Data
     if dict(documents.dtypes).get(key) in ("tinyint", "smallint", "int", "bigint"):
         doubtful = documents.groupBy(F.col(f"`{key}`").alias("k")).count().where("k is null or count > 1")
         if doubtful.isEmpty():
-            number = F.col(f"`{key}`").cast("long")
+            number = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(0))
     return documents.select(number.alias(ROW), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias(TEXT),
                             F.struct(F.lit(0).alias("_"), *others).alias(REST))
 

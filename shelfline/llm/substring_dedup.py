@@ -45,7 +45,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, text: str =
         raise ValueError(f"window must be at least {PERIOD} words")
     in_cover = np.isin(np.arange(PERIOD), COVER)
     parts = partitions_for(documents)
-    rows = keyed(documents, text).repartition(parts, ROW)
+    scanned = keyed(documents, text)
+    # Both joins below read these columns, so that one shuffle of the texts serves them.
+    rows = scanned.repartition(parts, ROW)
 
     def anchors(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
         keys = batch.column(0).to_numpy()
@@ -90,8 +92,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, text: str =
         return found.groupBy(ROW).agg(F.collect_set("place").alias("places"))
 
     fields = {ROW: "int64", "place": "int32"}
-    likely = by_row(repeated_entries(rows.select(ROW, TEXT), anchors, fields, parts, key_bytes=5))
-    found = by_row(repeated_entries(rows.join(likely, ROW).select(ROW, TEXT, "places"), windows, fields, parts))
+    likely = by_row(repeated_entries(scanned.select(ROW, TEXT), anchors, fields, parts, key_bytes=5))
+    found = by_row(repeated_entries(rows.join(likely, ROW).select(ROW, TEXT, "places", REST), windows, fields, parts))
     rest = rows.schema[REST].dataType.simpleString()
     cleaned = (rows.join(found, ROW, "left").select(TEXT, REST, "places")
                .mapInArrow(cut, f"{TEXT} string, {REST} {rest}, n_words long, n_removed long"))

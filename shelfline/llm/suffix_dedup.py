@@ -159,7 +159,9 @@ def remove_repeated_strings(documents: DataFrame, window: int = 400, text: str =
         raise ValueError(f"window must be a multiple of {PASSES} and at least {4 * ANCHOR}")
     shared_dir(documents.sparkSession)
     parts = partitions_for(documents)
-    rows = keyed(documents, text).repartition(parts, ROW)
+    scanned = keyed(documents, text)
+    # All joins below read these columns, so that one shuffle of the texts serves them.
+    rows = scanned.repartition(parts, ROW)
 
     def runs(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
         keys = batch.column(ROW).to_numpy()
@@ -170,7 +172,7 @@ def remove_repeated_strings(documents: DataFrame, window: int = 400, text: str =
                    ROW: keys[row:end][owner], "start": first - offsets[owner], "count": count}
 
     fields = {"anchor": "int64", "whole": "int64", ROW: "int64", "start": "int32", "count": "int32"}
-    seen = repeated_entries(rows.select(ROW, TEXT), runs, fields, parts, key_bytes=5).checkpoint()
+    seen = repeated_entries(scanned.select(ROW, TEXT), runs, fields, parts, key_bytes=5).checkpoint()
     distinct = (seen.groupBy("anchor", "whole")
                 .agg(F.min(F.struct(ROW, "start", "count")).alias("one"), F.count("*").alias("copies")))
     crowded = distinct.groupBy("anchor").agg((F.count("*") > RUNS_A_MERGE).alias("crowded"))
@@ -218,7 +220,7 @@ def remove_repeated_strings(documents: DataFrame, window: int = 400, text: str =
                 yield {"key": hash_bytes(array).stretch(at, at + window), "anchor": np.full(len(at), anchor),
                        "whole": np.full(len(at), whole), "a": at}
 
-    fetched = rows.join(wanted, ROW).select(TEXT, "runs").mapInArrow(fetch, run_type).checkpoint()
+    fetched = rows.join(wanted, ROW).select(TEXT, "runs", REST).mapInArrow(fetch, run_type)
     merged = (fetched.where("not crowded").repartition(parts, "anchor").sortWithinPartitions("anchor")
               .mapInArrow(merge, "anchor long, whole long, spans array<struct<a: int, b: int>>")
               .select("anchor", "whole", F.explode("spans").alias("s")).select("anchor", "whole", "s.a", "s.b"))
