@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .bpe import decode_ids, encode_texts, word_file
+from .jaccard_join import linked_texts
 from .line_dedup import remove_repeated_lines
 from .packing import pack_documents
 from .quality_rules import judged_documents
@@ -67,3 +68,9 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = documents_of(spark, data_dir).select("doc_id", "text")
     return remove_repeated_strings(documents, as_bytes=True).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the size of its set of five-word shingles and the group
+    that near-copies link it to."""
+    return linked_texts(documents_of(spark, data_dir).select("doc_id", "text"))

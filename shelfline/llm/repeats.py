@@ -61,7 +61,8 @@ def repeated_entries(rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterat
 
     ``produce`` turns a batch of ``rows`` into dicts of equally long arrays:
     ``key`` (uint64) and the given ``fields`` (name: numpy type, int32 or
-    int64), which are the columns of the result. With fewer ``key_bytes`` the
+    int64). The result has the fields and ``key``, a number that equal keys
+    share though not the key itself. With fewer ``key_bytes`` the
     key is cut to so many bytes beside its bucket; a few entries may then be
     returned wrongly, never missed. Each partition handles its eight buckets
     one after the other, so memory depends on the entries of one bucket.
@@ -106,7 +107,8 @@ def repeated_entries(rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterat
         repeated[asked[order[:-1][same]]] = True
         if not repeated.any():
             return None
-        return pa.RecordBatch.from_arrays([pa.array(columns[k][repeated]) for k in fields], list(fields))
+        return pa.RecordBatch.from_arrays([pa.array(columns["key"][repeated].view(np.int64)), *[pa.array(columns[k][repeated]) for k in fields]],
+            ["key", *fields])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, held = None, []
@@ -122,7 +124,7 @@ def repeated_entries(rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterat
             yield out
 
     names = {"<i4": "int", "<i8": "long"}
-    schema = ", ".join(f"{k} {names[types[k]]}" for k in fields)
+    schema = "key long, " + ", ".join(f"{k} {names[types[k]]}" for k in fields)
     return (rows.mapInArrow(pack, _BLOCK_SCHEMA)
             .repartition(partitions, "bucket").sortWithinPartitions("bucket")
             .mapInArrow(unpack, schema))

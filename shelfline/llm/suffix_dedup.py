@@ -168,11 +168,12 @@ def remove_repeated_strings(documents: DataFrame, window: int = 400, text: str =
         for row, end, data, offsets in text_slices(batch, TEXT):
             first, count, anchor, whole = window_runs(data, offsets, window)
             owner = np.searchsorted(offsets, first, side="right") - 1
-            yield {"key": anchor, "anchor": anchor.view(np.int64), "whole": whole.view(np.int64),
+            yield {"key": anchor, "whole": whole.view(np.int64),
                    ROW: keys[row:end][owner], "start": first - offsets[owner], "count": count}
 
-    fields = {"anchor": "int64", "whole": "int64", ROW: "int64", "start": "int32", "count": "int32"}
-    seen = repeated_entries(scanned.select(ROW, TEXT), runs, fields, parts, key_bytes=5).checkpoint()
+    fields = {"whole": "int64", ROW: "int64", "start": "int32", "count": "int32"}
+    seen = repeated_entries(scanned.select(ROW, TEXT), runs, fields, parts, key_bytes=6)
+    seen = seen.withColumnRenamed("key", "anchor").checkpoint()
     distinct = (seen.groupBy("anchor", "whole")
                 .agg(F.min(F.struct(ROW, "start", "count")).alias("one"), F.count("*").alias("copies")))
     crowded = distinct.groupBy("anchor").agg((F.count("*") > RUNS_A_MERGE).alias("crowded"))
@@ -225,7 +226,7 @@ def remove_repeated_strings(documents: DataFrame, window: int = 400, text: str =
               .mapInArrow(merge, "anchor long, whole long, spans array<struct<a: int, b: int>>")
               .select("anchor", "whole", F.explode("spans").alias("s")).select("anchor", "whole", "s.a", "s.b"))
     counted = (repeated_entries(fetched.where("crowded"), single, {"anchor": "int64", "whole": "int64", "a": "int32"}, parts)
-               .distinct().withColumn("b", F.col("a") + 1))
+               .select("anchor", "whole", "a").distinct().withColumn("b", F.col("a") + 1))
     gone = (seen.join(merged.union(counted), ["anchor", "whole"])
             .groupBy(ROW).agg(F.collect_list(F.struct((F.col("start") + F.col("a")).alias("a"),
                                                       (F.col("start") + F.col("b")).alias("b"))).alias("gone")))
