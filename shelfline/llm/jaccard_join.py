@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..session import shared_dir
 from .components import components
+from .counters import summed_counters
 from .repeats import partitions_for, repeated_entries
 from .rows import REST, ROW, TEXT, keyed
 from .text_bytes import Hashed, hash_bytes, mix, owners, text_slices, word_bounds
 
 SHINGLE = 5
 COUNTERS = 1 << 20
-SLICES = 64
 MOST_SHARED = 8
 HUB_ROUNDS = 2
 #: Cost of verifying a candidate, in entries of a longer prefix.
@@ -60,32 +60,9 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [ROW, "n_shingles", "whole"])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNTERS, np.int64)
-    for batch in batches:
-        for _, _, data, offsets in text_slices(batch, TEXT):
-            hashes, _ = shingle_sets(data, offsets)
-            counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(range(SLICES), pa.int32()), pa.array([c.tobytes() for c in np.split(counts, SLICES)], pa.binary())],
-        ["slice", "counts"])
-
-
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, blob in zip(batch.column(0).to_pylist(), batch.column(1)):
-            counts = np.frombuffer(blob.as_py(), np.int64)
-            sums[part] = sums[part] + counts if part in sums else counts
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], ["slice", "counts"])
-
-
-def shingle_counters(rows: DataFrame) -> np.ndarray:
-    """How many texts hold a shingle of each counter; 8 MB for any corpus."""
-    schema = "slice int, counts binary"
-    slices = rows.mapInArrow(_count, schema).repartition(SLICES, "slice").mapInArrow(_add, schema).collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(slices, key=lambda r: r["slice"])])
+def _counted(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for _, _, data, offsets in text_slices(batch, TEXT):
+        yield (shingle_sets(data, offsets)[0] % np.uint64(COUNTERS)).astype(np.int64)
 
 
 def prefix(hashes: np.ndarray, counters: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
@@ -177,7 +154,7 @@ def linked_texts(documents: DataFrame, percent: int = 75, text: str = "text", ke
     texts = rows.select(ROW, TEXT)
     sets = texts.mapInArrow(_summaries, f"{ROW} long, n_shingles long, whole long").checkpoint()
     first = sets.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min(ROW).alias("first")).checkpoint()
-    counters = shingle_counters(texts)
+    counters = summed_counters(texts, _counted, COUNTERS)
     table, usual = spark.sparkContext.broadcast(counters), max(1.0, float(counters.mean()))
 
     def prefixes(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:

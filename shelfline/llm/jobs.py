@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .bpe import decode_ids, encode_texts, word_file
 from .jaccard_join import linked_texts
+from .language_id import identify, train
 from .line_dedup import remove_repeated_lines
 from .packing import pack_documents
 from .quality_rules import judged_documents
@@ -74,3 +75,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the size of its set of five-word shingles and the group
     that near-copies link it to."""
     return linked_texts(documents_of(spark, data_dir).select("doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language as learned from two thirds of the documents;
+    ``held_out`` marks the third that nothing was learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = documents_of(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = train(documents.where(~F.col("held_out")))
+    return identify(documents.drop("lang"), model)
