@@ -19,7 +19,7 @@ from ..session import shared_dir
 from .components import components
 from .counters import summed_counters
 from .repeats import partitions_for, repeated_entries
-from .rows import REST, ROW, TEXT, keyed
+from .rows import REST, ROW, TEXT, keyed, restored
 from .text_bytes import Hashed, hash_bytes, mix, owners, text_slices, word_bounds
 
 SHINGLE = 5
@@ -133,24 +133,16 @@ def _pairs_between(live: DataFrame, percent: int) -> DataFrame:
             .where("shared >= least"))
 
 
-def linked_texts(documents: DataFrame, percent: int = 75, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Groups of texts linked by Jaccard similarity of at least ``percent``.
-
-    A text's set holds its distinct runs of five words, lower-cased from A to
-    Z; a shorter text is one run and a text without words, or NULL, has none
-    and links with nothing. Returns for each row all columns of the input but
-    the text, ``n_shingles`` and ``component_id``, the smallest key that links
-    lead to, itself included. Keys are unique integers; where they repeat or
-    are NULL, a hash of the row stands in as its number.
+def _grouped(rows: DataFrame, percent: int) -> DataFrame:
+    """(row_key, n_shingles, component_id) for keyed rows.
 
     Texts with equal sets are taken once. Each is first compared with the text
     that most of its shingles point to, which joins large groups by one link a
     member; then all pairs between different groups that share enough.
     """
-    spark = documents.sparkSession
+    spark = rows.sparkSession
     shared_dir(spark)
-    parts = partitions_for(documents)
-    rows = keyed(documents, text, key)
+    parts = partitions_for(rows)
     texts = rows.select(ROW, TEXT)
     sets = texts.mapInArrow(_summaries, f"{ROW} long, n_shingles long, whole long").checkpoint()
     first = sets.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min(ROW).alias("first")).checkpoint()
@@ -190,8 +182,29 @@ def linked_texts(documents: DataFrame, percent: int = 75, text: str = "text", ke
     # Sets, then texts with that set, then the smallest key of each group.
     of_set = first.join(groups, F.col("id") == F.col("first"), "left").select(
         "whole", "n_shingles", F.coalesce("component_id", "first").alias("component_id"))
-    found = (sets.join(of_set, ["whole", "n_shingles"], "left")
-             .select(ROW, "n_shingles", F.coalesce("component_id", ROW).alias("component_id")).distinct())
+    return (sets.join(of_set, ["whole", "n_shingles"], "left")
+            .select(ROW, "n_shingles", F.coalesce("component_id", ROW).alias("component_id")).distinct())
+
+
+def linked_texts(documents: DataFrame, percent: int = 75, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Groups of texts linked by Jaccard similarity of at least ``percent``.
+
+    A text's set holds its distinct runs of five words, lower-cased from A to
+    Z; a shorter text is one run and a text without words, or NULL, has none
+    and links with nothing. Returns for each row all columns of the input but
+    the text, ``n_shingles`` and ``component_id``, the smallest key that links
+    lead to, itself included. Keys are unique integers; where they repeat or
+    are NULL, a hash of the row stands in as its number.
+    """
+    rows = keyed(documents, text, key)
     others = [F.col(f"{REST}.`{c}`").alias(c) for c in documents.columns
               if c not in (text, "n_shingles", "component_id")]
-    return rows.select(ROW, REST).join(found, ROW).select(*others, "n_shingles", "component_id")
+    return rows.select(ROW, REST).join(_grouped(rows, percent), ROW).select(*others, "n_shingles", "component_id")
+
+
+def one_of_each(documents: DataFrame, percent: int = 75, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The documents without all but the first, by key, of each linked group.
+    Of rows equal in all columns one stays. NULL texts become empty."""
+    rows = keyed(documents, text, key)
+    first = _grouped(rows, percent).where(F.col("component_id") == F.col(ROW)).select(ROW)
+    return restored(rows.join(first, ROW).dropDuplicates([ROW]), documents.columns, text)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .bpe import decode_ids, encode_texts, word_file
+from .html_text import extract_text
 from .jaccard_join import linked_texts
 from .language_id import identify, train
 from .line_dedup import remove_repeated_lines
@@ -84,3 +85,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = documents_of(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = train(documents.where(~F.col("held_out")))
     return identify(documents.drop("lang"), model)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return extract_text(pages.select("page_id", "url", "html")).withColumn("n_chars", F.length("text").cast("long"))
