@@ -64,10 +64,10 @@ def repeated_entries(rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterat
     int64). The result has the fields and ``key``, a number that equal keys
     share though not the key itself. With fewer ``key_bytes`` the
     key is cut to so many bytes beside its bucket; a few entries may then be
-    returned wrongly, never missed. Each partition handles its eight buckets
-    one after the other, so memory depends on the entries of one bucket.
+    returned wrongly, never missed. A bucket
+    is handled in memory: let ``partitions`` grow with the input.
     """
-    buckets = partitions * 8
+    buckets = partitions
     types = {"key": "<u8", **{k: np.dtype(v).str for k, v in fields.items()}, "known": "|u1"}
     widths = [key_bytes, *[np.dtype(v).itemsize for v in fields.values()], 1]
 
