@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-ENTRIES_A_BLOCK = 1 << 20
+ENTRIES_A_BLOCK = 1 << 19
 
 _BLOCK_SCHEMA = "bucket int, size int, entries binary"
 

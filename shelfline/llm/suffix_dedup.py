@@ -28,10 +28,10 @@ from .text_bytes import hash_bytes, owners, text_slices
 
 ANCHOR = 32
 PASSES = 4
-SHARD_BYTES = 1 << 18
-MERGED_BYTES = 1 << 21
+SHARD_BYTES = 1 << 17
+MERGED_BYTES = 1 << 19
 #: An anchor with more distinct runs than this has its windows counted one by one.
-RUNS_A_MERGE = 10_000
+RUNS_A_MERGE = 2_000
 
 _PLACE = np.uint64((1 << 28) - 1)
 
