@@ -43,7 +43,10 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     length = np.minimum(sizes, SHINGLE)[owner]
     at = np.flatnonzero((at + length <= first[1:][owner]))
     hashes, owner = words.stretch(at, at + length[at]), owner[at]
-    order = np.lexsort((hashes, owner))
+    order = np.argsort(hashes)
+    # Few texts fit in a slice, and 16-bit numbers sort in linear time.
+    few = len(offsets) <= 1 << 16
+    order = order[np.argsort(owner[order].astype(np.uint16) if few else owner[order], kind="stable")]
     hashes, owner = hashes[order], owner[order]
     new = np.ones(len(order), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
@@ -71,7 +74,7 @@ def prefix(hashes: np.ndarray, counters: np.ndarray, usual: float, percent: int)
     seen = counters[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
     # Counters within the usual load do not tell shingles apart; their hash does.
     level = np.log2(np.maximum(seen / usual, 1)).astype(np.int64)
-    ranked = np.lexsort((mix(hashes), level))
+    ranked = np.argsort(mix(hashes) >> np.uint64(6) | level.astype(np.uint64) << np.uint64(58))
     shortest = n - -(-percent * n // 100)
     most = min(MOST_SHARED, n - shortest)
     partners = np.cumsum(np.maximum(seen[ranked[:shortest + most]] - usual, 0) + 1)
