@@ -213,21 +213,22 @@ def remove_repeated_strings(documents: DataFrame, window: int = 400, text: str =
             yield settled(held)
 
     def single(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
-        for anchor, whole, copies, data in zip(*(batch.column(n).to_pylist() for n in ("anchor", "whole", "copies", "data"))):
+        for anchor, whole, data in zip(*(batch.column(n).to_pylist() for n in ("anchor", "whole", "data"))):
             array = np.frombuffer(data, np.uint8)
             at = np.arange(len(data) - window + 1)
-            # A run that has copies is sent twice, so that each of its windows repeats.
-            for _ in range(min(copies, 2)):
-                yield {"key": hash_bytes(array).stretch(at, at + window), "anchor": np.full(len(at), anchor),
-                       "whole": np.full(len(at), whole), "a": at}
+            yield {"key": hash_bytes(array).stretch(at, at + window), "anchor": np.full(len(at), anchor),
+                   "whole": np.full(len(at), whole), "a": at}
 
     fetched = rows.join(wanted, ROW).select(TEXT, "runs", REST).mapInArrow(fetch, run_type)
     merged = (fetched.where("not crowded").repartition(parts, "anchor").sortWithinPartitions("anchor")
               .mapInArrow(merge, "anchor long, whole long, spans array<struct<a: int, b: int>>")
               .select("anchor", "whole", F.explode("spans").alias("s")).select("anchor", "whole", "s.a", "s.b"))
     counted = (repeated_entries(fetched.where("crowded"), single, {"anchor": "int64", "whole": "int64", "a": "int32"}, parts)
-               .select("anchor", "whole", "a").distinct().withColumn("b", F.col("a") + 1))
-    gone = (seen.join(merged.union(counted), ["anchor", "whole"])
+               .select("anchor", "whole", "a", (F.col("a") + 1).alias("b")))
+    # All windows of a run that has copies repeat.
+    copied = fetched.where("crowded and copies > 1").select(
+        "anchor", "whole", F.lit(0).alias("a"), (F.length("data") - window + 1).alias("b"))
+    gone = (seen.join(merged.union(counted).union(copied), ["anchor", "whole"])
             .groupBy(ROW).agg(F.collect_list(F.struct((F.col("start") + F.col("a")).alias("a"),
                                                       (F.col("start") + F.col("b")).alias("b"))).alias("gone")))
 
