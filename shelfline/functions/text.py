@@ -12,15 +12,20 @@ def _col(c: Column | str) -> Column:
 def double_text(x: Column | str) -> Column:
     """Shortest decimal that reads back as the same double, never in exponent form.
 
-    Spark prints doubles outside [1e-3, 1e7) as ``1.0E7``; those are expanded
-    through an exact decimal and trailing zeros are dropped, keeping at least
-    one fractional digit (``10000000.0``, ``225.0``, ``12.35``).
+    Spark prints doubles outside [1e-3, 1e7) as ``1.0E7``; there the decimal
+    point is moved within the text, so no digit is lost, and at least one
+    fractional digit stays (``10000000.0``, ``0.00012``).
     """
     x = _col(x)
     plain = x.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), "0+$", ""),
-        r"\.$", ".0")
+    form = r"^(-?)(\d)\.(\d+?)0*E(-?\d+)$"
+    sign, digits = F.regexp_extract(plain, form, 1), F.concat(
+        F.regexp_extract(plain, form, 2), F.regexp_replace(F.regexp_extract(plain, form, 3), "^0$", ""))
+    power = F.regexp_extract(plain, form, 4).try_cast("int")
+    whole = F.rpad(digits, power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    expanded = F.concat(sign, F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+                        .otherwise(F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))))
     return (F.when(x.isNull(), F.lit(None))
             .when(F.isnan(x), F.lit("nan"))
             .when(plain == "Infinity", F.lit("inf"))

@@ -25,15 +25,13 @@ def mergeable_rows(landed: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """Keep, per (record_date, store_id, product_id), the row landed last.
 
-    A max over a struct led by ingested_at is an ordinary aggregate with a
-    map-side partial step, so a key landed many times never gathers all its
-    versions in one task. The remaining struct fields break exact ties the same
-    way on every run.
+    Every value is an aggregate of its own with a map-side partial step, so a
+    key landed many times never gathers all its versions in one task, and a
+    report that uses two columns reads only those. Of versions that landed at
+    the same time any one may win.
     """
-    latest = F.max(F.struct("ingested_at", *VALUE_COLUMNS)).alias("v")
-    return (rows.groupBy(*KEY).agg(latest)
-            .select(*KEY, *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS],
-                    F.col("v.ingested_at").alias("ingested_at")))
+    values = [F.max_by(c, "ingested_at").alias(c) for c in VALUE_COLUMNS]
+    return rows.groupBy(*KEY).agg(*values, F.max("ingested_at").alias("ingested_at"))
 
 
 def current_records(landed: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:

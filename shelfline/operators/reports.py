@@ -270,11 +270,16 @@ def inventory_vs_demand(m: DataFrame, n: int = 14,
     w = Window.partitionBy(*by).orderBy(F.col("record_date").desc())
     recent = daily.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
     prices = m.groupBy(*by).agg(F.avg("price").alias("_mean_price"))
-    return (recent.join(prices, list(by), "inner")
+    return (_matched(recent, prices, list(by))
             .select(*by, "record_date", "mean_inventory_value", "demand",
                     (F.col("demand") * F.col("_mean_price")).alias("demand_value")))
 
 
+def _matched(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on the group keys; without any, ``right`` is the one row of the whole."""
+    return left.join(right, keys, how) if keys else left.crossJoin(right)
+
+
 def _top_by(df: DataFrame, by: list[str], name: str, score: str,
             highest: bool = True) -> DataFrame:
     """Per group, the name with the highest (or lowest) score; ties to the
@@ -302,12 +307,21 @@ def inventory_summary(m: DataFrame, by: tuple[str, ...] = ("store_id",)) -> Data
              .groupBy(*keys, "category").agg(F.avg("inventory_level").alias("mean_stock")))
     top_category = _top_by(stock, keys, "category", "mean_stock").withColumnRenamed(
         "category", "top_inventory_category")
-    return (base.join(top_product, keys, "left").join(top_category, keys, "left")
+    return (_matched(_matched(base, top_product, keys, "left"), top_category, keys, "left")
             .select(*keys, "inventory_value", "stockout_rate", "top_stockout_product",
                     "top_inventory_category", "mean_coverage_days", "lost_units",
                     "lost_revenue"))
 
 
+def inventory_summary_chain(m: DataFrame) -> DataFrame:
+    """The inventory summary of all stores for all time and for records up to
+    30 and 90 days older than the newest."""
+    newest = m.agg(F.max("record_date").alias("_newest"))
+    periods = F.array(F.lit("all"), *[F.when(F.col("record_date") >= F.date_sub("_newest", n), F.lit(f"last_{n}_days"))
+                                      for n in (30, 90)])
+    return inventory_summary(m.crossJoin(newest).withColumn("period", F.explode(F.array_compact(periods))), by=("period",))
+
+
 # ---------------------------------------------------------------- breakdowns
 
 def _dimension_rows(m: DataFrame, dims: dict[str, Column], measures: list[Column]) -> DataFrame:
@@ -480,7 +494,7 @@ def executive_summary(m: DataFrame) -> DataFrame:
         pick("region", "_region_total", True).alias("best_region"),
         pick("region", "_region_total", False).alias("worst_region"),
         pick("category", "_category_total", True).alias("top_category"),
-        lift(mean_of(1), mean_of(0)).alias("promo_lift"),
+        F.when(mean_of(1) != 0, lift(mean_of(1), mean_of(0))).alias("promo_lift"),
         (F.sum("stockouts") * 100.0 / F.sum("rows")).alias("stockout_rate"),
         (F.sum("overstocks") * 100.0 / F.sum("rows")).alias("overstock_rate"),
         F.when(n_turn > 0, F.sum("s_turn") / n_turn).alias("mean_turnover"))
@@ -694,7 +708,7 @@ SELECT coalesce(sum(revenue), 0) AS revenue,
   (SELECT region FROM r ORDER BY t DESC, region LIMIT 1) AS best_region,
   (SELECT region FROM r ORDER BY t ASC, region LIMIT 1) AS worst_region,
   (SELECT category FROM c ORDER BY t DESC, category LIMIT 1) AS top_category,
-  CASE WHEN avg(revenue) FILTER (WHERE promotion = 0) <> 0 THEN
+  CASE WHEN avg(revenue) FILTER (WHERE promotion = 0) <> 0 AND avg(revenue) FILTER (WHERE promotion = 1) <> 0 THEN
     100 * (avg(revenue) FILTER (WHERE promotion = 1) / avg(revenue) FILTER (WHERE promotion = 0) - 1)
   END AS promo_lift,
   100 * avg(is_stockout::INT) AS stockout_rate, 100 * avg(is_overstock::INT) AS overstock_rate,

@@ -78,6 +78,16 @@ def revenue_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.revenue_trend_forecast(current_with_metrics(spark, data_dir), horizon=3)
 
 
+def revenue_forecast_7_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, a straight-line trend of daily revenue seven days ahead with a band."""
+    return FC.revenue_daily_forecast(current_with_metrics(spark, data_dir))
+
+
+def chain_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's monthly revenue, demand, units and inventory value three months ahead."""
+    return FC.chain_trend_forecast(current_with_metrics(spark, data_dir))
+
+
 def _materialized_matrix(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the feature matrix once so both models read a short lineage."""
     write_parquet(feature_matrix(current(spark, data_dir, reuse=True)), f"{out_dir}/matrix")
@@ -153,7 +163,6 @@ def attach_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-
 def forecast_bias_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, mean signed error of each stored forecast."""
     return FC.forecast_bias(blended_scores(spark, data_dir), by=("store_id",))

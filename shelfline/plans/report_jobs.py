@@ -110,6 +110,11 @@ def inventory_summary_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
                                      by=("store_id",))
 
 
+def inventory_summary_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory summary of the whole chain for all time and the last 30 and 90 days."""
+    return reports.inventory_summary_chain(current_with_metrics(spark, data_dir))
+
+
 def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stockout rate and count by store, product, category, region and month."""
     return reports.stockout_risk(current_with_metrics(spark, data_dir))

@@ -49,7 +49,7 @@ def read_features(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame
     reader = spark.read.schema(FEATURES_SCHEMA)
     if fmt == "csv":
         reader = (reader.option("header", True).option("dateFormat", "yyyy-MM-dd")
-                  .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+                  .option("multiLine", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False))
     return reader.format(fmt).load(path)
 
@@ -59,6 +59,6 @@ def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], FORECASTS_SCHEMA)
     return (spark.read.schema(FORECASTS_SCHEMA).option("header", True)
-            .option("dateFormat", "yyyy-MM-dd").option("multiLine", True)
+            .option("dateFormat", "yyyy-MM-dd").option("multiLine", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -6,13 +6,13 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..functions.dates import month_key, parse_record_date
 from ..functions.metrics import revenue
 from ..operators.cleaning import CLEAN_CTE_SQL, CUTOFF, drop_blank_rows
 from ..operators.current import latest_per_key, mergeable_rows
-from ..schema import LANDED_SCHEMA, SOURCE_COLUMNS
+from ..schema import CLEAN_SCHEMA, CURRENT_SCHEMA, LANDED_SCHEMA, SOURCE_COLUMNS
 from ..session import path_exists
 
 
@@ -46,6 +46,11 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
 
 # ------------------------------------------------------- distinct clean rows
 
+PARTIALS_SCHEMA = T.StructType([
+    T.StructField("store_id", T.StringType()), T.StructField("record_date", T.DateType()),
+    T.StructField("revenue", T.DoubleType()), T.StructField("units_sold", T.LongType()),
+    T.StructField("demand", T.LongType()), T.StructField("records", T.LongType())])
+
 ROW_HASH = "row_hash"
 RAW_DATE = "raw_record_date"
 
@@ -67,6 +72,16 @@ def _same_row(left: str, right: str):
                   [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols])
 
 
+def _read_sink(spark: SparkSession, path: str, schema: T.StructType, partitions: str = "") -> DataFrame:
+    """What batches have written below ``path``, which may be nothing: a batch
+    without rows leaves a folder without files, so the schema is given."""
+    for name, kind in (p.split() for p in partitions.split(",") if p):
+        schema = T.StructType(list(schema.fields)).add(name, kind)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def new_distinct_rows(spark: SparkSession, batch: DataFrame, batch_id: int, sink: str,
                       cutoff: dt.date = CUTOFF) -> DataFrame:
     """Rows of this batch not already emitted by an earlier batch.
@@ -78,7 +93,7 @@ def new_distinct_rows(spark: SparkSession, batch: DataFrame, batch_id: int, sink
     if not path_exists(spark, sink):
         return fresh
     months = [r[0] for r in fresh.select("record_month").distinct().collect()]
-    earlier = (spark.read.parquet(sink)
+    earlier = (_read_sink(spark, sink, fresh.schema, "batch_id long")
                .where((F.col("batch_id") < batch_id) & F.col("record_month").isin(months)))
     cond = (F.col("n.row_hash") == F.col("o.row_hash")) & _same_row("n", "o")
     return fresh.alias("n").join(earlier.alias("o"), cond, "left_anti")
@@ -106,7 +121,7 @@ def stream_clean_daily_ops(spark: SparkSession, landed_path: str, sink: str,
 
 
 def emitted_clean_rows(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*SOURCE_COLUMNS)
+    return _read_sink(spark, sink, CLEAN_SCHEMA).select(*SOURCE_COLUMNS)
 
 
 # ------------------------------------------------------ store daily revenue
@@ -124,7 +139,7 @@ def stream_store_daily_revenue(spark: SparkSession, landed_path: str, sink: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = new_distinct_rows(spark, batch, batch_id, rows_sink, cutoff)
         _write_batch(rows, rows_sink, batch_id, ["record_month"])
-        stored = spark.read.parquet(f"{rows_sink}/batch_id={batch_id}")
+        stored = _read_sink(spark, f"{rows_sink}/batch_id={batch_id}", rows.schema)
         partial = (stored.groupBy("store_id", "record_date")
                    .agg(F.sum(revenue()).alias("revenue"), F.sum("units_sold").alias("units_sold"),
                         F.sum("demand").alias("demand"), F.count(F.lit(1)).alias("records")))
@@ -136,7 +151,7 @@ def stream_store_daily_revenue(spark: SparkSession, landed_path: str, sink: str,
 
 
 def store_daily_totals(spark: SparkSession, partials: str) -> DataFrame:
-    return (spark.read.parquet(partials).groupBy("store_id", "record_date")
+    return (_read_sink(spark, partials, PARTIALS_SCHEMA).groupBy("store_id", "record_date")
             .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"),
                  F.sum("demand").alias("demand"), F.sum("records").cast("long").alias("records")))
 
@@ -166,13 +181,10 @@ def upsert_daily_records(spark: SparkSession, landed_path: str, table: str,
 
     _run(landed_stream(spark, landed_path, files_per_batch), handle, checkpoint,
          "upsert_daily_records")
-    if not path_exists(spark, changes):
-        from ..schema import CURRENT_SCHEMA
-        return spark.createDataFrame([], CURRENT_SCHEMA)
     done = (spark.read.parquet(marker).first()[0] if path_exists(spark, marker) else -1)
-    log = spark.read.parquet(changes)
+    log = _read_sink(spark, changes, CURRENT_SCHEMA, "batch_id long,record_month string")
     newest = log.select(F.max("batch_id")).first()[0]
-    if newest > done:
+    if newest is not None and newest > done:
         months = [r[0] for r in log.where(F.col("batch_id") > done)
                   .select("record_month").distinct().collect()]
         rebuilt = latest_per_key(log.where(F.col("record_month").isin(months))
@@ -182,7 +194,7 @@ def upsert_daily_records(spark: SparkSession, landed_path: str, table: str,
          .partitionBy("record_month").parquet(current))
         spark.createDataFrame([(int(newest),)], "batch_id long").write.mode(
             "overwrite").parquet(marker)
-    return spark.read.parquet(current).drop("record_month")
+    return _read_sink(spark, current, CURRENT_SCHEMA).select(*CURRENT_SCHEMA.names)
 
 
 # Reference SQL (DuckDB): the final store-day totals equal a batch aggregate

@@ -12,6 +12,12 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _scanned(df):
+    """Columns that the plan's file scans read."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    return {name for i in range(leaves.size()) for name in leaves.apply(i).requiredSchema().fieldNames()}
+
+
 def test_reports_use_no_python_udf(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
     for job in (report_jobs.executive_kpis, report_jobs.store_kpis,
@@ -24,9 +30,10 @@ def test_reports_use_no_python_udf(spark, data_root):
 
 def test_scan_reads_only_needed_columns(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
-    plan = _plan(reports.weather_totals(with_metrics(inputs.current(spark, path))))
-    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
-    assert "competitor_pricing" not in scan.split("ReadSchema")[1]
+    read = _scanned(reports.weather_totals(with_metrics(inputs.current(spark, path))))
+    assert "weather_condition" in read and "competitor_pricing" not in read and "category" not in read
+    assert "weather_condition" not in _scanned(report_jobs.monthly_trend_by_store(spark, path))
+    assert "price" not in _scanned(report_jobs.top_products_by_store(spark, path))
 
 
 def test_store_filter_reaches_the_scan(spark, data_root):
