@@ -9,16 +9,18 @@ prefix, both estimated from the counters. Pairs are verified on their full sets.
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from ..session import shared_dir
+from ..session import run_dir, shared_dir
 from .components import components
 from .counters import summed_counters
-from .repeats import partitions_for, repeated_entries
+from .repeats import packed, partitions_for, repeated_entries, unpacked
 from .rows import REST, ROW, TEXT, keyed, restored
 from .text_bytes import Hashed, hash_bytes, mix, owners, text_slices, word_bounds
 
@@ -26,6 +28,10 @@ SHINGLE = 5
 COUNTERS = 1 << 20
 MOST_SHARED = 8
 HUB_ROUNDS = 2
+#: Bytes of each shingle's hash in the full sets.
+SET_BYTES = 5
+#: Tasks that the partners of one text may be spread over.
+SITES = 1024
 #: Cost of verifying a candidate, in entries of a longer prefix.
 VERIFYING = 50.0
 
@@ -89,35 +95,78 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, offsets in text_slices(batch, TEXT):
             hashes, first = shingle_sets(data, offsets)
-            blobs = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+            hashes >>= np.uint64(64 - 8 * SET_BYTES)
+            blobs = [packed(hashes[a:b], SET_BYTES) for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(ROW).slice(row, end - row), pa.array(blobs, pa.binary())],
                                              [ROW, "shingles"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets are similar enough."""
+    """Those of the pairs (a, b) whose full sets are similar enough.
+
+    Sets meet at sites: b's goes once to each site at which it has partners, and
+    the partners of one b are spread over ``SITES`` of them.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        middle = np.zeros(0, np.uint64)
         for batch in batches:
             kept = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate([x, y]))
+            for a, b, blob in zip(batch.column(ROW).to_pylist(), batch.column("b").to_pylist(), batch.column("shingles")):
+                blob = blob.as_buffer()
+                one = unpacked(blob, 0, len(blob) // SET_BYTES, SET_BYTES, "<u8")
+                if a == b:
+                    middle = one
+                    kept.append(False)
+                    continue
+                both = np.sort(np.concatenate([middle, one]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 kept.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column(ROW), batch.column("b")], ["a", "b"]).filter(
+                pa.array(kept, pa.bool_()))
+
+    pairs = pairs.select(F.col("a").alias(ROW), "b", F.pmod(F.xxhash64("a"), F.lit(SITES)).alias("site"))
+    middles = pairs.select(F.col("b").alias(ROW), "b", "site").distinct()
+    return (pairs.union(middles).join(sets, ROW)
+            .repartition(partitions_for(pairs), "b", "site")
+            .sortWithinPartitions("b", "site", F.col(ROW) != F.col("b"))
+            .select(ROW, "b", "shingles").mapInArrow(compare, "a long, b long"))
+
 
-    x = sets.withColumnsRenamed({ROW: "a", "shingles": "x"})
-    y = sets.withColumnsRenamed({ROW: "b", "shingles": "y"})
-    return pairs.select("a", "b").join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+def _fit(one: Column, other: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
 
 
-def _hub_pairs(live: DataFrame, turn: int) -> DataFrame:
-    """One pair for each text: with the hub, of another group, that most of its
-    shingles name. A shingle's hub is one of its texts, another each turn."""
-    hub = F.struct(F.xxhash64(ROW, F.lit(turn)).alias("order"), F.col(ROW).alias("b"), F.col("part").alias("of"))
+def _with_partners(live: DataFrame, percent: int) -> DataFrame:
+    """Keys of texts that share enough of their prefix with texts of fitting size.
+
+    Sizes fall into classes so wide that partners are at most one class apart.
+    """
+    width = max(math.log(100 / percent), 0.1) * (1 + 1e-9)
+    live = live.withColumn("class", F.floor(F.log("n_shingles") / width))
+    classes = (live.groupBy("key", "class").agg(F.min("least").alias("claim"), F.count("*").alias("times"))
+               .groupBy("key").agg(F.collect_list(F.struct("class", "claim", "times")).alias("classes")))
+    near = F.filter("classes", lambda c: (F.abs(c["class"] - F.col("class")) == 1)
+                    | ((c["class"] == F.col("class")) & (c["times"] > 1)))
+    # A partner that needs fewer shared shingles than a text itself may still claim it.
+    claim = F.array_min(F.transform("near", lambda c: c["claim"]))
+    return (live.join(classes, "key").select(ROW, "least", near.alias("near")).where(F.size("near") > 0)
+            .groupBy(ROW).agg(F.count("*").alias("found"), F.min(F.least("least", claim)).alias("claim"))
+            .where("found >= claim").select(ROW))
+
+
+def _hub_pairs(live: DataFrame, turn: int, percent: int) -> DataFrame:
+    """At most one pair for each text: with the hub, of another group and of
+    fitting size, that most of its shingles name. A shingle's hub is one of its
+    texts, another each turn."""
+    hub = F.struct(F.xxhash64(ROW, F.lit(turn)).alias("order"), F.col(ROW).alias("b"), F.col("part").alias("of"),
+                   F.col("n_shingles").alias("n"), F.col("least").alias("claim"))
     hubs = live.groupBy("key").agg(F.min(hub).alias("hub"))
-    return (live.join(hubs, "key").where("hub.of != part").groupBy(F.col(ROW).alias("a"), "hub.b").count()
-            .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+    return (live.join(hubs, "key").where("hub.of != part").where(_fit(F.col("n_shingles"), F.col("hub.n"), percent))
+            .groupBy(F.col(ROW).alias("a"), "hub.b")
+            .agg(F.count("*").alias("shared"), F.min(F.least("least", "hub.claim")).alias("least"))
+            .where("shared >= least")
+            .groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
 
 
 def _pairs_between(live: DataFrame, percent: int) -> DataFrame:
@@ -128,9 +177,8 @@ def _pairs_between(live: DataFrame, percent: int) -> DataFrame:
              .where("part_a < part_b"))
     a, b = (live.select("key", *[F.col(c).alias(f"{c}_{side}") for c in (ROW, "part", "least", "n_shingles")])
             for side in "ab")
-    n_a, n_b = F.col("n_shingles_a"), F.col("n_shingles_b")
     return (mixed.join(a, ["key", "part_a"]).join(b, ["key", "part_b"])
-            .where(100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
+            .where(_fit(F.col("n_shingles_a"), F.col("n_shingles_b"), percent))
             .groupBy(F.col(f"{ROW}_a").alias("a"), F.col(f"{ROW}_b").alias("b"))
             .agg(F.count("*").alias("shared"), F.min(F.least("least_a", "least_b")).alias("least"))
             .where("shared >= least"))
@@ -150,13 +198,13 @@ def _grouped(rows: DataFrame, percent: int) -> DataFrame:
     sets = texts.mapInArrow(_summaries, f"{ROW} long, n_shingles long, whole long").checkpoint()
     first = sets.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min(ROW).alias("first")).checkpoint()
     counters = summed_counters(texts, _counted, COUNTERS)
-    table, usual = spark.sparkContext.broadcast(counters), max(1.0, float(counters.mean()))
+    seen, usual = spark.sparkContext.broadcast(counters), max(1.0, float(counters.mean()))
 
     def prefixes(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
         keys = batch.column(ROW).to_numpy()
         for row, end, data, offsets in text_slices(batch, TEXT):
             hashes, begin = shingle_sets(data, offsets)
-            found = [prefix(hashes[a:b], table.value, usual, percent) for a, b in zip(begin[:-1], begin[1:]) if b > a]
+            found = [prefix(hashes[a:b], seen.value, usual, percent) for a, b in zip(begin[:-1], begin[1:]) if b > a]
             owner = keys[row:end][np.diff(begin) > 0]
             if found:
                 sizes = [len(h) for h, _ in found]
@@ -165,22 +213,24 @@ def _grouped(rows: DataFrame, percent: int) -> DataFrame:
 
     live = (repeated_entries(texts, prefixes, {ROW: "int64", "least": "int32"}, parts, key_bytes=6)
             .join(first.select(F.col("first").alias(ROW), "n_shingles"), ROW)).checkpoint()
-    # A partner that needs fewer shared shingles than a text itself may still claim it.
-    claims = live.groupBy("key").agg(F.min("least").alias("claim"), F.count("*").alias("times")).where("times > 1")
-    enough = (live.join(claims, "key").groupBy(ROW).agg(F.count("*").alias("found"), F.min("claim").alias("claim"))
-              .where("found >= claim").select(ROW)).checkpoint()
+    enough = _with_partners(live, percent).checkpoint()
     live = live.join(enough, ROW).checkpoint()
-    whole = rows.join(enough, ROW).select(ROW, TEXT).mapInArrow(_sets, f"{ROW} long, shingles binary").checkpoint()
+    # Bucketed by text, the sets stay in place each time that pairs are verified.
+    table = f"shingle_sets_{uuid.uuid4().hex}"
+    (texts.join(enough, ROW).mapInArrow(_sets, f"{ROW} long, shingles binary").repartition(parts, ROW)
+     .write.bucketBy(parts, ROW).option("path", run_dir(spark, "shingles")).saveAsTable(table))
+    whole = spark.table(table)
 
     links = spark.createDataFrame([], "a long, b long")
     grouped = live.withColumn("part", F.col(ROW))
     for turn in range(HUB_ROUNDS):
-        links = links.union(_verified(_hub_pairs(grouped, turn), whole, percent)).checkpoint()
+        links = links.union(_verified(_hub_pairs(grouped, turn, percent), whole, percent)).checkpoint()
         groups = components(links)
         grouped = live.join(groups.withColumnsRenamed({"id": ROW, "component_id": "part"}), ROW, "left").withColumn(
             "part", F.coalesce("part", ROW))
     links = links.union(_verified(_pairs_between(grouped, percent), whole, percent))
     groups = components(links)
+    spark.sql(f"DROP TABLE {table}")
 
     # Sets, then texts with that set, then the smallest key of each group.
     of_set = first.join(groups, F.col("id") == F.col("first"), "left").select(

@@ -21,13 +21,14 @@ ENTRIES_A_BLOCK = 1 << 19
 _BLOCK_SCHEMA = "bucket int, size int, entries binary"
 
 
-def _packed(column: np.ndarray, width: int) -> bytes:
+def packed(column: np.ndarray, width: int) -> bytes:
     """The low ``width`` bytes of each value, all first bytes first: the upper
     bytes of small numbers then compress to nothing."""
     return column.view(np.uint8).reshape(len(column), -1)[:, :width].T.tobytes()
 
 
-def _unpacked(blob: bytes, at: int, size: int, width: int, kind: str) -> np.ndarray:
+def unpacked(blob: bytes, at: int, size: int, width: int, kind: str) -> np.ndarray:
+    """Undo ``packed`` for ``size`` values that begin at byte ``at``."""
     wide = np.zeros((size, np.dtype(kind).itemsize), np.uint8)
     wide[:, :width] = np.frombuffer(blob, np.uint8, size * width, at).reshape(width, size).T
     return wide.view(kind).ravel()
@@ -49,7 +50,7 @@ def _block_rows(entries: dict[str, np.ndarray], widths: list[int], buckets: int)
     target = target[order]
     cuts = np.concatenate([[0], np.flatnonzero(target[1:] != target[:-1]) + 1, [len(target)]])
     columns = [np.ascontiguousarray(c[order]) for c in (keys // np.uint64(buckets), *list(entries.values())[1:], known)]
-    blobs = [b"".join(_packed(c[a:b], w) for c, w in zip(columns, widths)) for a, b in zip(cuts[:-1], cuts[1:])]
+    blobs = [b"".join(packed(c[a:b], w) for c, w in zip(columns, widths)) for a, b in zip(cuts[:-1], cuts[1:])]
     return pa.RecordBatch.from_arrays(
         [pa.array(target[cuts[:-1]], pa.int32()), pa.array(np.diff(cuts), pa.int32()),
          pa.array(blobs, pa.binary())], ["bucket", "size", "entries"])
@@ -95,7 +96,7 @@ def repeated_entries(rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterat
         for size, blob in blocks:
             at = 0
             for (name, kind), width in zip(types.items(), widths):
-                parts[name].append(_unpacked(blob, at, size, width, kind))
+                parts[name].append(unpacked(blob, at, size, width, kind))
                 at += size * width
         columns = {k: np.concatenate(v) for k, v in parts.items()}
         repeated = columns["known"] > 0
