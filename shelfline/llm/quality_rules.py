@@ -6,7 +6,8 @@ cutoff may be used only if an exact binomial test shows that it rejects at most
 ``max_false_rejection`` of the good documents. The tests of a rule run from the
 loosest cutoff to the strictest and stop at the first that fails, so they need
 no correction among themselves; the error level is divided by the number of
-rules and strata.
+rules and strata. Strata with too few good documents for any such proof are
+pooled, and the limit of their shared cutoffs holds for the pool as a whole.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Row, functions as F
 
 from .text_bytes import Hashed, hash_bytes, mix, owners, runs_covered, text_slices, word_bounds
 
@@ -33,6 +34,9 @@ RULES = {
     "repeat_words": ("n_repeat_words", "n_words"),
 }
 
+#: Stands for every stratum without cutoffs of its own.
+POOLED = None
+
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _CAPITAL = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
 
@@ -116,7 +120,7 @@ def at_most(lost: int, good: int, limit: float, level: float) -> bool:
 
 
 def choose_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str = "lang", key: str = "doc_id",
-                   max_false_rejection: float = 0.02, level: float = 0.05) -> dict[str, dict[str, float]]:
+                   max_false_rejection: float = 0.02, level: float = 0.05) -> dict[str | None, dict[str, float]]:
     """Certified cutoffs by stratum and rule, from every labelled document.
 
     ``labels`` has the key and ``quality`` (1 good, 0 bad; others are ignored).
@@ -124,6 +128,11 @@ def choose_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str = "lang",
     many bad documents as the strictest; one that rejects no bad document is
     left out. Strata are few by nature (languages, say): only their counts
     reach the driver.
+
+    Strata with too few good documents to prove anything share the cutoffs
+    under ``POOLED``; the next smallest join them until the pool has enough.
+    If none is that small, these cutoffs come from all strata together and
+    serve those without labels.
     """
     marked = counted.select(F.col(key).alias("k"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("s"),
                             *[_share(r).alias(r) for r in RULES])
@@ -132,29 +141,38 @@ def choose_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str = "lang",
     over = [F.count_if((F.col("quality") == q) & (F.col(r) > c)).alias(f"{r}_{i}_{q}")
             for r in RULES for i, c in enumerate(CUTOFFS) for q in (0, 1)]
     found = marked.join(judged, "k").groupBy("s").agg(F.count_if(F.col("quality") == 1).alias("good"), *over).collect()
-    chosen: dict[str, dict[str, float]] = {}
-    for row in found:
-        chosen[row["s"]] = {}
+    found.sort(key=lambda row: (row["good"], row["s"]))
+    level /= len(RULES) * (len(found) + 1)
+
+    def provable(rows: list[Row]) -> bool:
+        return at_most(0, sum(row["good"] for row in rows), max_false_rejection, level)
+
+    def certified(rows: list[Row]) -> dict[str, float]:
+        cutoffs, good = {}, sum(row["good"] for row in rows)
         for rule in RULES:
             passed = []
             for i, cutoff in enumerate(CUTOFFS):
-                if not at_most(row[f"{rule}_{i}_1"], row["good"], max_false_rejection,
-                               level / (len(RULES) * len(found))):
+                if not at_most(sum(row[f"{rule}_{i}_1"] for row in rows), good, max_false_rejection, level):
                     break
-                passed.append((row[f"{rule}_{i}_0"], cutoff))
+                passed.append((sum(row[f"{rule}_{i}_0"] for row in rows), cutoff))
             most = max((caught for caught, _ in passed), default=0)
             if most:
-                chosen[row["s"]][rule] = next(cutoff for caught, cutoff in passed if caught == most)
-    return chosen
+                cutoffs[rule] = next(cutoff for caught, cutoff in passed if caught == most)
+        return cutoffs
+
+    pool: list[Row] = []
+    while found and (not provable(found[:1]) or (pool and not provable(pool))):
+        pool.append(found.pop(0))
+    return {row["s"]: certified([row]) for row in found} | {POOLED: certified(pool or found)}
 
 
-def judge(counted: DataFrame, cutoffs: dict[str, dict[str, float]], stratum: str = "lang") -> DataFrame:
+def judge(counted: DataFrame, cutoffs: dict[str | None, dict[str, float]], stratum: str = "lang") -> DataFrame:
     """Add ``base_failed`` (under ten words, or over a fifth of them repeated)
-    and ``kept``. A stratum without certified cutoffs only has the base rule."""
+    and ``kept``. A stratum without cutoffs of its own takes the pooled ones."""
     words, repeats = F.col("counts.n_words"), F.col("counts.n_repeat_words")
-    rejected = F.lit(False)
+    rejected, own = F.lit(False), F.coalesce(F.col(stratum).cast("string"), F.lit(""))
     for name, rules in cutoffs.items():
-        here = F.coalesce(F.col(stratum).cast("string"), F.lit("")) == name
+        here = ~own.isin([n for n in cutoffs if n is not POOLED]) if name is POOLED else own == name
         for rule, cutoff in rules.items():
             rejected = rejected | (here & (_share(rule) > cutoff))
     failed = (words < 10) | (100 * repeats > 20 * words)

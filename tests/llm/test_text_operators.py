@@ -131,6 +131,17 @@ def test_quality_rules(spark):
     assert all(kept[i] for i in range(600)) and not any(kept[i] for i in range(600, 701))
 
 
+@pytest.mark.parametrize("good", [{"a": 100, "b": 120, "c": 110, None: 90}, {"a": 700, "b": 3}, {"a": 700}])
+def test_quality_rules_of_rare_languages(spark, good):
+    """Made-up documents: bad ones go in languages with few good labels, or none, too."""
+    table = [(made_text(i, 60), lang, 1) for lang, n in good.items() for i in range(n)]
+    table += [(" ".join(w + "###" for w in made_text(i, 60).split()), lang, 0) for lang in good for i in range(20)]
+    table += [(made_text(1, 60) + " end", "new", None), ("### ".join(made_text(2, 60).split()), "new", None)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(table)], "doc_id long, text string, lang string, quality int")
+    kept = [r["kept"] for r in judged_documents(table.drop("quality"), table.select("doc_id", "quality")).orderBy("doc_id").collect()]
+    assert kept == [True] * sum(good.values()) + [False] * 20 * len(good) + [True, False]
+
+
 def test_vectors(spark):
     table = spark.createDataFrame(
         [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0]),
