@@ -25,14 +25,19 @@ from .labelled_pages import labelled_pages
 BLOCKS = frozenset("""html body address article aside blockquote center dd details dialog dir div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary
 table tbody td tfoot th thead tr ul""".split())
-#: What these hold is never shown as text.
-HIDDEN = frozenset("script style noscript template head title textarea select button iframe svg object".split())
+#: What these hold is never shown as text. The first kind holds no elements,
+#: only characters up to its end tag.
+RAW = frozenset("script style title textarea".split())
+HIDDEN = frozenset("noscript template select button iframe svg object".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An element of the first kind ends an open one of the second.
 ENDS = {**dict.fromkeys(BLOCKS - {"html", "body"}, {"p"}), "li": {"li", "p"}, "dd": {"dd", "dt", "p"},
         "dt": {"dd", "dt", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th", "p"}}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_HIDDEN_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW))})\b[^>]*(?<!/)>.*?(?:</\1|\Z)"
+                         rf"|<(/?)({'|'.join(sorted(HIDDEN))})(?=[\s/>])[^>]*>", re.S | re.I)
+_BLOCK_TAG = re.compile(rf"</?(?:{'|'.join(sorted(BLOCKS))})(?=[\s/>])", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 _MARK = {'="no"': 0}
@@ -49,12 +54,29 @@ class Node:
     label: int | None = None
 
 
+def _hidden_ends(page: str) -> dict[int, int]:
+    """Where hidden elements end, by the place of their start tag. Those that
+    are never closed are left out."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {tag: [] for tag in HIDDEN}
+    for match in _HIDDEN_TAG.finditer(page):
+        _, closing, tag = match.groups()
+        if tag and closing:
+            if opened[tag.lower()]:
+                ends[opened[tag.lower()].pop()] = match.end()
+        elif tag and page[match.end() - 2] != "/":
+            opened[tag.lower()].append(match.start())
+    return ends
+
+
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Block elements of a page, parents first, and its blocks of text, each
-    with the number of the element that holds it."""
+    with the number of the element that holds it. A hidden element that is
+    never closed ends where a block element next begins or ends."""
     nodes, open_nodes, blocks = [Node("root", -1)], [0], []
     held: list[str] = []
     links, at, end = 0, 0, len(page)
+    hidden_ends: dict[int, int] | None = None
 
     def close_block() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(held))).strip()
@@ -81,6 +103,11 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if not tag:
             continue
         if tag in HIDDEN and not closing:
+            if not rest.endswith("/"):
+                hidden_ends = _hidden_ends(page) if hidden_ends is None else hidden_ends
+                stop = _BLOCK_TAG.search(page, at) if mark not in hidden_ends else None
+                at = max(at, hidden_ends.get(mark, stop.start() if stop else end))
+        elif tag in RAW and not closing:
             if not rest.endswith("/"):
                 stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = stop.end() if stop else end

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import suffix_dedup
 from shelfline.llm.bpe import WordCoder, decode_ids, encode_texts, word_file
-from shelfline.llm.html_text import default_model, main_text
+from shelfline.llm.html_text import default_model, main_text, parse
 from shelfline.llm.jaccard_join import linked_texts, one_of_each
 from shelfline.llm.labelled_pages import labelled_pages
 from shelfline.llm.language_id import identify, train
@@ -159,6 +159,16 @@ def test_page_text():
     assert len(labelled_pages(3)) == 3
 
 
+@pytest.mark.parametrize("opening", ["<head><title>T</title><meta charset=utf-8>", "<head><title>T</title></head><body>",
+                                     *[f"<body><{tag}>hidden" for tag in ("noscript", "button", "select", "svg", "object", "iframe", "template")],
+                                     "<body><div><button>hidden</div>", "<body><noscript><div>hidden</div></noscript>",
+                                     "<body><object>hidden<object><p>hidden</p></object><p>hidden</p></object>",
+                                     "<script>'<svg>'</script><body><svg><title>hidden</title></svg>"])
+def test_page_text_after_hidden_elements(opening):
+    page = f"<html>{opening}<article><h1>Title</h1><p>First <button>Go</button>part.</p><p>Second part.</p></article></html>"
+    assert [text for _, text in parse(page)[1]] == ["Title", "First part.", "Second part."]
+
+
 def test_languages(spark, data_root):
     table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
     model = train(table.where("doc_id % 2 = 0"))
