@@ -34,9 +34,11 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ENDS = {**dict.fromkeys(BLOCKS - {"html", "body"}, {"p"}), "li": {"li", "p"}, "dd": {"dd", "dt", "p"},
         "dt": {"dd", "dt", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th", "p"}}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_HIDDEN_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW))})\b[^>]*(?<!/)>.*?(?:</\1|\Z)"
-                         rf"|<(/?)({'|'.join(sorted(HIDDEN))})(?=[\s/>])[^>]*>", re.S | re.I)
+#: Attributes up to the end of a tag. A quote opens a value only right after "=".
+_ATTRIBUTES = r"""(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+))?+)*+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>", re.S)
+_HIDDEN_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW))})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1|\Z)"
+                         rf"|<(/?)({'|'.join(sorted(HIDDEN))})(?=[\s/>]){_ATTRIBUTES}>", re.S | re.I)
 _BLOCK_TAG = re.compile(rf"</?(?:{'|'.join(sorted(BLOCKS))})(?=[\s/>])", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")

@@ -169,6 +169,12 @@ def test_page_text_after_hidden_elements(opening):
     assert [text for _, text in parse(page)[1]] == ["Title", "First part.", "Second part."]
 
 
+@pytest.mark.parametrize("attributes", ["title=Bob's", "title=5\"", "it's", "a='>' b = \">'\" c", "title='\"' x=\"'\"", "=' a", "a=b='c", "a="])
+def test_page_text_after_quotes_in_tags(attributes):
+    page = f"<p {attributes}>First.</p><p>She doesn't \"know\".</p><button {attributes}>Go</button><p>It's.</p>"
+    assert [text for _, text in parse(page)[1]] == ["First.", "She doesn't \"know\".", "It's."]
+
+
 def test_languages(spark, data_root):
     table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
     model = train(table.where("doc_id % 2 = 0"))
