@@ -21,7 +21,7 @@ from ..session import run_dir, shared_dir
 from .components import components
 from .counters import summed_counters
 from .repeats import packed, partitions_for, repeated_entries, unpacked
-from .rows import REST, ROW, TEXT, keyed, restored
+from .rows import REST, ROW, TEXT, keyed, restored, tells_apart
 from .text_bytes import Hashed, hash_bytes, mix, owners, text_slices, word_bounds
 
 SHINGLE = 5
@@ -246,18 +246,33 @@ def linked_texts(documents: DataFrame, percent: int = 75, text: str = "text", ke
     Z; a shorter text is one run and a text without words, or NULL, has none
     and links with nothing. Returns for each row all columns of the input but
     the text, ``n_shingles`` and ``component_id``, the smallest key that links
-    lead to, itself included. Keys are unique integers; where they repeat or
-    are NULL, a hash of the row stands in as its number.
+    lead to, itself included. Rows that repeat a key stay texts of their own;
+    a group in which every key is NULL has a NULL ``component_id``.
     """
-    rows = keyed(documents, text, key)
+    by_key = tells_apart(documents, key)
+    rows = keyed(documents, text, key, by_key)
     others = [F.col(f"{REST}.`{c}`").alias(c) for c in documents.columns
               if c not in (text, "n_shingles", "component_id")]
-    return rows.select(ROW, REST).join(_grouped(rows, percent), ROW).select(*others, "n_shingles", "component_id")
+    grouped = rows.select(ROW, REST).join(_grouped(rows, percent), ROW)
+    if not by_key and key in documents.columns:
+        grouped = grouped.withColumnRenamed("component_id", "group")
+        own = F.col(f"{REST}.`{key}`")
+        own = own.cast("long") if dict(documents.dtypes)[key] in ("tinyint", "smallint", "int") else own
+        grouped = grouped.join(grouped.groupBy("group").agg(F.min(own).alias("component_id")), "group")
+    return grouped.select(*others, "n_shingles", "component_id")
 
 
 def one_of_each(documents: DataFrame, percent: int = 75, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The documents without all but the first, by key, of each linked group.
-    Of rows equal in all columns one stays. NULL texts become empty."""
-    rows = keyed(documents, text, key)
-    first = _grouped(rows, percent).where(F.col("component_id") == F.col(ROW)).select(ROW)
+    NULL keys come last. Of rows equal in all columns one stays. NULL texts
+    become empty."""
+    by_key = tells_apart(documents, key)
+    rows = keyed(documents, text, key, by_key)
+    groups = _grouped(rows, percent)
+    if by_key or key not in documents.columns:
+        first = groups.where(F.col("component_id") == F.col(ROW)).select(ROW)
+    else:
+        own = F.col(f"{REST}.`{key}`")
+        first = (rows.select(ROW, own.alias("own")).join(groups, ROW).groupBy("component_id")
+                 .agg(F.min(F.struct(F.col("own").isNull().alias("last"), "own", ROW)).alias("first")).select(f"first.{ROW}"))
     return restored(rows.join(first, ROW).dropDuplicates([ROW]), documents.columns, text)

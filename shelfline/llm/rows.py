@@ -7,20 +7,26 @@ from pyspark.sql import DataFrame, functions as F
 ROW, TEXT, REST = "row_key", "row_text", "row_rest"
 
 
-def keyed(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def tells_apart(documents: DataFrame, key: str = "doc_id") -> bool:
+    """Whether ``key`` is an integer column without NULLs or repeats."""
+    if dict(documents.dtypes).get(key) not in ("tinyint", "smallint", "int", "bigint"):
+        return False
+    return documents.groupBy(F.col(f"`{key}`").alias("k")).count().where("k is null or count > 1").isEmpty()
+
+
+def keyed(documents: DataFrame, text: str = "text", key: str = "doc_id", by_key: bool | None = None) -> DataFrame:
     """Rows as (row_key, row_text, row_rest): a number that names the row, its
     text (NULL as empty) and all other columns as one struct.
 
     An integer ``key`` column without NULLs or repeats is that number, as small
     numbers pack well. Otherwise it is a hash of the whole row: a task that
     runs again gives the same, and rows equal in all columns share one.
+    ``by_key`` is what ``tells_apart`` found, if the caller has asked it.
     """
     others = [F.col(f"`{c}`") for c in documents.columns if c != text]
     number = F.xxhash64(F.col(f"`{text}`"), *[c.cast("string") for c in others])
-    if dict(documents.dtypes).get(key) in ("tinyint", "smallint", "int", "bigint"):
-        doubtful = documents.groupBy(F.col(f"`{key}`").alias("k")).count().where("k is null or count > 1")
-        if doubtful.isEmpty():
-            number = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(0))
+    if tells_apart(documents, key) if by_key is None else by_key:
+        number = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(0))
     return documents.select(number.alias(ROW), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias(TEXT),
                             F.struct(F.lit(0).alias("_"), *others).alias(REST))
 

@@ -87,6 +87,18 @@ def test_near_copies(docs, rows):
     assert {r["doc_id"] for r in one_of_each(docs).collect()} == {i for i, (_, c) in got.items() if i == c}
 
 
+def test_near_copies_with_doubtful_keys(spark):
+    """Made-up texts under a repeated key and NULL keys."""
+    one, two, three = (made_text(seed, 200) for seed in (1, 2, 3))
+    table = spark.createDataFrame(
+        [(7, one), (3, one + " end"), (None, one + " stop"), (5, two), (5, two + " end"), (4, "alone"), (4, three),
+         (None, "no key"), (9, three + " end")], "doc_id int, text string")
+    got = Counter((r["doc_id"], r["component_id"]) for r in linked_texts(table).collect())
+    assert got == Counter([(7, 3), (3, 3), (None, 3), (5, 5), (5, 5), (4, 4), (4, 4), (None, None), (9, 4)])
+    kept = Counter(r["doc_id"] for r in one_of_each(table).collect())
+    assert kept == Counter([3, 5, 4, 4, None])
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     for operator in (remove_repeated_passages, remove_repeated_strings, remove_repeated_lines, linked_texts):
