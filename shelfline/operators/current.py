@@ -25,13 +25,13 @@ def mergeable_rows(landed: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """Keep, per (record_date, store_id, product_id), the row landed last.
 
-    Every value is an aggregate of its own with a map-side partial step, so a
-    key landed many times never gathers all its versions in one task, and a
-    report that uses two columns reads only those. Of versions that landed at
-    the same time any one may win.
+    The winner is a maximum over whole rows, with a map-side partial step, so a
+    key landed many times never gathers all its versions in one task. Of
+    versions that landed at the same time the one with the greatest values wins
+    (column by column, NULL lowest): the order of the rows changes nothing.
     """
-    values = [F.max_by(c, "ingested_at").alias(c) for c in VALUE_COLUMNS]
-    return rows.groupBy(*KEY).agg(*values, F.max("ingested_at").alias("ingested_at"))
+    latest = F.max(F.struct("ingested_at", *VALUE_COLUMNS)).alias("latest")
+    return rows.groupBy(*KEY).agg(latest).select(*KEY, *[f"latest.{c}" for c in VALUE_COLUMNS], "latest.ingested_at")
 
 
 def current_records(landed: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:

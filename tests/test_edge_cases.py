@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.metrics import with_metrics
 from shelfline.functions.text import double_text
 from shelfline.operators import features, forecast, reports
+from shelfline.operators.current import latest_per_key
 from shelfline.schema import CURRENT_SCHEMA, LANDED_SCHEMA
 from shelfline.sources.sheets import parse_sheet_uploads, read_sales_csv
 from shelfline.streaming import landed
@@ -96,3 +97,11 @@ def test_price_moves_of_exactly_ten_percent(spark):
 def test_lift_needs_revenue_on_both_sides(spark):
     rows = [record(promotion=1, sold=0), record(product="P2")]
     assert reports.executive_summary(with_metrics(current(spark, rows))).select(F.col("promo_lift")).first()[0] is None
+
+
+def test_rows_landed_at_once_have_a_fixed_winner(spark):
+    """Made-up versions of one key; the order in which they are read changes nothing."""
+    rows = [record(demand=d, region=r, price=p) for d, r, p in ((5, "North", 2.0), (9, None, 1.0), (None, "South", 3.0), (9, "East", None))]
+    found = [latest_per_key(current(spark, some).repartition(n)).collect() for some in (rows, rows[::-1]) for n in (1, 4)]
+    assert found.count(found[0]) == 4 and len(found[0]) == 1
+    assert (found[0][0]["region"], found[0][0]["demand"]) == ("South", None)

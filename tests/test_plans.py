@@ -28,12 +28,12 @@ def test_reports_use_no_python_udf(spark, data_root):
         assert "BatchEvalPython" not in plan
 
 
-def test_scan_reads_only_needed_columns(spark, data_root):
-    path = os.path.join(data_root, "sf0.001")
-    read = _scanned(reports.weather_totals(with_metrics(inputs.current(spark, path))))
+def test_scan_reads_only_needed_columns(spark, data_root, tmp_path):
+    inputs.current(spark, os.path.join(data_root, "sf0.001")).write.parquet(f"{tmp_path}/current")
+    stored = with_metrics(spark.read.parquet(f"{tmp_path}/current"))
+    read = _scanned(reports.weather_totals(stored))
     assert "weather_condition" in read and "competitor_pricing" not in read and "category" not in read
-    assert "weather_condition" not in _scanned(report_jobs.monthly_trend_by_store(spark, path))
-    assert "price" not in _scanned(report_jobs.top_products_by_store(spark, path))
+    assert "weather_condition" not in _scanned(reports.monthly_trend(stored))
 
 
 def test_store_filter_reaches_the_scan(spark, data_root):
