@@ -9,10 +9,12 @@ from .html_text import extract_text
 from .jaccard_join import linked_texts
 from .language_id import identify, train
 from .line_dedup import remove_repeated_lines
+from .nearest_vectors import nearest_vectors
 from .packing import pack_documents
 from .quality_rules import judged_documents
 from .substring_dedup import remove_repeated_passages
 from .suffix_dedup import remove_repeated_strings
+from .vector_codes import code_report
 from .vector_dedup import link_vectors
 
 
@@ -91,3 +93,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     return extract_text(pages.select("page_id", "url", "html")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its eight-part code and what it loses by it."""
+    return code_report(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one by inner product."""
+    return nearest_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
