@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 WORD_FILE = "word_bpe_49k.json"
 #: Stretches of text whose ids a worker remembers, about 200 bytes each.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 
 _NONE = np.int64(1 << 62)
 

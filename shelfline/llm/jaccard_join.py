@@ -1,9 +1,12 @@
 """Near-duplicate texts by the Jaccard similarity of their word shingles.
 
 Shingles are ordered from rare to frequent by a counter table of fixed size.
-Of two texts that share at least a given part of their shingles, the first
-n - ceil(part * n) + m of each in that order have m in common. A text raises
-its m as long as the pairs it saves from verification outweigh the longer
+Two texts with n shingles or more and a similarity of t share o >= t * n of them,
+and then the first n - o + m of each in that order have m in common. For the
+smaller text even o >= 2t / (1 + t) * n holds, so of the longer prefix only an
+early part can be met by larger texts. A passage that many texts share stays out
+of it unless it makes up so much of them that they are similar indeed. A text
+raises its m as long as the pairs it saves from verification outweigh the longer
 prefix, both estimated from the counters. Pairs are verified on their full sets.
 """
 
@@ -26,10 +29,9 @@ from .text_bytes import Hashed, hash_bytes, mix, owners, text_slices, word_bound
 
 SHINGLE = 5
 COUNTERS = 1 << 20
-MOST_SHARED = 8
 HUB_ROUNDS = 2
 #: Bytes of each shingle's hash in the full sets.
-SET_BYTES = 5
+SET_BYTES = 6
 #: Tasks that the partners of one text may be spread over.
 SITES = 1024
 #: Cost of verifying a candidate, in entries of a longer prefix.
@@ -74,21 +76,22 @@ def _counted(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield (shingle_sets(data, offsets)[0] % np.uint64(COUNTERS)).astype(np.int64)
 
 
-def prefix(hashes: np.ndarray, counters: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
-    """The shingles that a text is looked up by and how many it must share."""
+def prefix(hashes: np.ndarray, counters: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int, int]:
+    """The shingles that a text is looked up by, how many it must share and how
+    many of the first ones larger texts can meet."""
     n = len(hashes)
     seen = counters[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
     # Counters within the usual load do not tell shingles apart; their hash does.
     level = np.log2(np.maximum(seen / usual, 1)).astype(np.int64)
     ranked = np.argsort(mix(hashes) >> np.uint64(6) | level.astype(np.uint64) << np.uint64(58))
     shortest = n - -(-percent * n // 100)
-    most = min(MOST_SHARED, n - shortest)
-    partners = np.cumsum(np.maximum(seen[ranked[:shortest + most]] - usual, 0) + 1)
-    shared = np.arange(1, most + 1)
-    found = partners[shortest + shared - 1]
+    partners = np.cumsum(np.maximum(seen[ranked] - usual, 0) + 1)
+    shared = np.arange(1, n - shortest + 1)
+    found = partners[shortest:]
     # At most found / m texts can share m of the prefix's shingles with this one.
     m = int(np.argmin(found + shortest + shared + VERIFYING * found / shared)) + 1
-    return hashes[ranked[:shortest + m]], m
+    early = n - -(-2 * percent * n // (100 + percent)) + m
+    return hashes[ranked[:shortest + m]], m, min(early, shortest + m)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,13 +144,15 @@ def _with_partners(live: DataFrame, percent: int) -> DataFrame:
     """Keys of texts that share enough of their prefix with texts of fitting size.
 
     Sizes fall into classes so wide that partners are at most one class apart.
+    Of two partners the smaller one has the shingle early.
     """
     width = max(math.log(100 / percent), 0.1) * (1 + 1e-9)
     live = live.withColumn("class", F.floor(F.log("n_shingles") / width))
-    classes = (live.groupBy("key", "class").agg(F.min("least").alias("claim"), F.count("*").alias("times"))
-               .groupBy("key").agg(F.collect_list(F.struct("class", "claim", "times")).alias("classes")))
-    near = F.filter("classes", lambda c: (F.abs(c["class"] - F.col("class")) == 1)
-                    | ((c["class"] == F.col("class")) & (c["times"] > 1)))
+    classes = (live.groupBy("key", "class").agg(F.min("least").alias("claim"), F.count("*").alias("times"), F.max("early").alias("early"))
+               .groupBy("key").agg(F.collect_list(F.struct("class", "claim", "times", "early")).alias("classes")))
+    near = F.filter("classes", lambda c: ((c["class"] == F.col("class") - 1) & c["early"])
+                    | ((c["class"] == F.col("class") + 1) & F.col("early"))
+                    | ((c["class"] == F.col("class")) & (c["times"] > 1) & c["early"]))
     # A partner that needs fewer shared shingles than a text itself may still claim it.
     claim = F.array_min(F.transform("near", lambda c: c["claim"]))
     return (live.join(classes, "key").select(ROW, "least", near.alias("near")).where(F.size("near") > 0)
@@ -172,12 +177,12 @@ def _hub_pairs(live: DataFrame, turn: int, percent: int) -> DataFrame:
 def _pairs_between(live: DataFrame, percent: int) -> DataFrame:
     """All pairs of texts in different groups that share enough of their
     prefixes. Shingles known to one group only are passed over."""
-    parts = live.select("key", "part").distinct()
-    mixed = (parts.withColumnRenamed("part", "part_a").join(parts.withColumnRenamed("part", "part_b"), "key")
-             .where("part_a < part_b"))
-    a, b = (live.select("key", *[F.col(c).alias(f"{c}_{side}") for c in (ROW, "part", "least", "n_shingles")])
+    mixed = live.groupBy("key").agg(F.min("part").alias("one"), F.max("part").alias("other")).where("one != other").select("key")
+    live = live.join(mixed, "key", "left_semi")
+    a, b = (live.select("key", "early", *[F.col(c).alias(f"{c}_{side}") for c in (ROW, "part", "least", "n_shingles")])
             for side in "ab")
-    return (mixed.join(a, ["key", "part_a"]).join(b, ["key", "part_b"])
+    smaller = F.struct("n_shingles_a", f"{ROW}_a") < F.struct("n_shingles_b", f"{ROW}_b")
+    return (a.where("early").drop("early").join(b.drop("early"), "key").where("part_a != part_b").where(smaller)
             .where(_fit(F.col("n_shingles_a"), F.col("n_shingles_b"), percent))
             .groupBy(F.col(f"{ROW}_a").alias("a"), F.col(f"{ROW}_b").alias("b"))
             .agg(F.count("*").alias("shared"), F.min(F.least("least_a", "least_b")).alias("least"))
@@ -207,11 +212,13 @@ def _grouped(rows: DataFrame, percent: int) -> DataFrame:
             found = [prefix(hashes[a:b], seen.value, usual, percent) for a, b in zip(begin[:-1], begin[1:]) if b > a]
             owner = keys[row:end][np.diff(begin) > 0]
             if found:
-                sizes = [len(h) for h, _ in found]
-                yield {"key": np.concatenate([h for h, _ in found]), ROW: np.repeat(owner, sizes),
-                       "least": np.repeat([m for _, m in found], sizes)}
+                sizes = [len(h) for h, _, _ in found]
+                early = np.concatenate([np.arange(len(h)) < e for h, _, e in found])
+                yield {"key": np.concatenate([h for h, _, _ in found]), ROW: np.repeat(owner, sizes),
+                       "least": np.repeat([m for _, m, _ in found], sizes) * 2 + early}
 
     live = (repeated_entries(texts, prefixes, {ROW: "int64", "least": "int32"}, parts, key_bytes=6)
+            .withColumns({"early": F.col("least") % 2 == 1, "least": F.floor(F.col("least") / 2).cast("int")})
             .join(first.select(F.col("first").alias(ROW), "n_shingles"), ROW)).checkpoint()
     enough = _with_partners(live, percent).checkpoint()
     live = live.join(enough, ROW).checkpoint()

@@ -138,5 +138,6 @@ def pack_documents(documents: DataFrame, path: str, key: str = "doc_id", text: s
     ranked = (pieces.join(by_task.select("task", "length", earlier.alias("earlier")), ["task", "length"])
               .select("key", "piece", "start", "length", "ids_crc32", (F.col("earlier") + F.col("rank")).alias("place")))
     out = ", ".join(f"{f} long" for f in ("piece", "start", "length", "ids_crc32", "sequence_id", "offset"))
-    return ranked.mapInArrow(place, f"key {kind}, {out}").withColumnRenamed("key", key)
+    return (ranked.mapInArrow(place, f"key {kind}, {out}").withColumnRenamed("key", key)
+            .withColumn("piece", F.col("piece").cast("int")))
 
