@@ -41,9 +41,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return _like(one_of_each(docs), docs)
 
 
+#: Passages of fifty words can be this short; the strings looked for must fit in them.
+PASSAGE_BYTES = 200
+
+
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without long strings that stand in several places."""
-    return _like(remove_repeated_strings(docs), docs)
+    return _like(remove_repeated_strings(docs, PASSAGE_BYTES), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
