@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ..functions import metrics as M
 from ..schema import FACT_COLUMNS, MASTER_COLUMNS, SERIES
 from .cleaning import CLEAN_CTE_SQL
+from .current import CURRENT_CTE_SQL
 
 RETAIL_BRANCH = "Retail_Branch"
 LOCATION_TYPES = ("Retail_Branch", "Warehouse")  # allowed store location types
@@ -30,6 +31,20 @@ def daily_fact(clean: DataFrame) -> DataFrame:
     return clean.select(*FACT_COLUMNS)
 
 
+def _fact_metrics() -> list[Column]:
+    """The master table's columns that follow from the fact row alone."""
+    return ["record_date", "store_id", "product_id", "inventory_level", "units_sold",
+            "demand", "price", "discount", "promotion",
+            M.revenue().alias("revenue"),
+            M.is_stockout().cast("int").alias("is_stockout"),
+            M.inventory_value().alias("inventory_value"),
+            M.lost_demand().alias("lost_demand"),
+            M.is_overstock().cast("int").alias("overstock"),
+            M.sell_through_rate().alias("sell_through_rate"),
+            M.coverage_days().alias("coverage_days"),
+            M.price_gap().alias("price_gap")]
+
+
 def master_table(fact: DataFrame, stores: DataFrame, store_products: DataFrame) -> DataFrame:
     """Fact rows with row metrics, the store's region and type, and the
     store-specific category. Left joins: a repeated dimension key multiplies the
@@ -37,25 +52,47 @@ def master_table(fact: DataFrame, stores: DataFrame, store_products: DataFrame)
     adaptive execution turns the joins into broadcasts when their measured size
     allows and keeps shuffled joins otherwise.
     """
-    with_metrics = fact.select(
-        "record_date", "store_id", "product_id", "inventory_level", "units_sold",
-        "demand", "price", "discount", "promotion",
-        M.revenue().alias("revenue"),
-        M.is_stockout().cast("int").alias("is_stockout"),
-        M.inventory_value().alias("inventory_value"),
-        M.lost_demand().alias("lost_demand"),
-        M.is_overstock().cast("int").alias("overstock"),
-        M.sell_through_rate().alias("sell_through_rate"),
-        M.coverage_days().alias("coverage_days"),
-        M.price_gap().alias("price_gap"),
-    )
-    return (with_metrics
+    return (fact.select(*_fact_metrics())
             .join(stores.select("store_id", "region", "location_type"), "store_id", "left")
             .join(store_products.select("store_id", "product_id", "category"),
                   SERIES, "left")
             .select(*MASTER_COLUMNS))
 
 
+def usual_value(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per key, the most frequent value that is not NULL; of several the
+    smallest by code point. Keys without any value are left out."""
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy(*keys).agg(F.min_by(value, F.struct(-F.col("_n"), value)).alias(value))
+
+
+SET_ASIDE = ["null_required", "bad_flag", "no_region", "no_category"]
+
+
+def settled_warehouse(current: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stores and store-products that hold every key once, and all records with
+    the region and category these give them.
+
+    A store is filed under the region, and a pair under the category, that most
+    of its records name. ``reason`` (see ``SET_ASIDE``) is the first rule that
+    keeps a record out of the fact table, or NULL."""
+    stores = usual_value(current, ["store_id"], "region").withColumn("location_type", F.lit(RETAIL_BRANCH))
+    products = usual_value(current, SERIES, "category").join(stores, "store_id", "left_semi")
+    bad_flag = F.lit(False)
+    for flag in ("promotion", "epidemic"):
+        bad_flag = bad_flag | F.coalesce(~F.col(flag).isin(0, 1), F.lit(False))
+    reason = (F.when(F.col("inventory_level").isNull() | F.col("demand").isNull() | F.col("price").isNull(), "null_required")
+              .when(bad_flag, "bad_flag").when(F.col("region").isNull(), "no_region").when(F.col("category").isNull(), "no_category"))
+    records = (current.withColumnsRenamed({"region": "filed_region", "category": "filed_category"})
+               .join(stores, "store_id", "left").join(products, SERIES, "left").withColumn("reason", reason))
+    return stores, products, records
+
+
+def settled_master(records: DataFrame) -> DataFrame:
+    """The master table of records that carry their region and category."""
+    return records.select(*_fact_metrics(), "region", "location_type", "category").select(*MASTER_COLUMNS)
+
+
 def current_stock(fact: DataFrame) -> DataFrame:
     """Inventory of each series on that series' own newest date.
 
@@ -176,6 +213,18 @@ SELECT {MASTER_METRICS_SQL}, s.region, s.location_type, p.category
 FROM clean f LEFT JOIN stores s ON f.store_id = s.store_id
 LEFT JOIN sp p ON f.store_id = p.store_id AND f.product_id = p.product_id"""
 
+SETTLED_MASTER_SQL = f"""WITH {CURRENT_CTE_SQL},
+regions AS (SELECT store_id, region FROM cur WHERE region IS NOT NULL GROUP BY store_id, region
+  QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY count(*) DESC, region) = 1),
+categories AS (SELECT store_id, product_id, category FROM cur WHERE category IS NOT NULL
+  GROUP BY store_id, product_id, category
+  QUALIFY row_number() OVER (PARTITION BY store_id, product_id ORDER BY count(*) DESC, category) = 1)
+SELECT {MASTER_METRICS_SQL}, s.region, 'Retail_Branch' AS location_type, p.category
+FROM cur f JOIN regions s ON f.store_id = s.store_id
+JOIN categories p ON f.store_id = p.store_id AND f.product_id = p.product_id
+WHERE f.inventory_level IS NOT NULL AND f.demand IS NOT NULL AND f.price IS NOT NULL
+  AND coalesce(f.promotion, 0) IN (0, 1) AND coalesce(f.epidemic, 0) IN (0, 1)"""
+
 CONSTRAINT_VIOLATIONS_SQL = f"""WITH {CLEAN_CTE_SQL},
 stores AS (SELECT DISTINCT store_id, region, 'Retail_Branch' AS location_type FROM clean),
 sp AS (SELECT DISTINCT store_id, product_id, category FROM clean),

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.dates import calendar_columns
 from ..functions.metrics import record_metric_columns
 from ..operators import cleaning, warehouse
-from ..schema import MASTER_COLUMNS
+from ..schema import FACT_COLUMNS, MASTER_COLUMNS, SOURCE_COLUMNS
 from ..session import run_dir
+from ..sources.releases import Release
 from ..sources.writers import write_parquet
-from .inputs import clean, landed
+from .inputs import clean, current, landed
 
 
 class WarehouseValidationError(RuntimeError):
-    """The derived tables break a warehouse rule; nothing was written."""
+    """The derived tables break a warehouse rule; they were not published."""
 
     def __init__(self, violations: list):
         self.violations = violations
@@ -22,46 +23,39 @@ class WarehouseValidationError(RuntimeError):
         super().__init__(f"warehouse rules broken: {shown}")
 
 
-def build_warehouse_tables(spark: SparkSession, landed_rows: DataFrame, out_dir: str) -> DataFrame:
-    """Clean, validate, then replace the stores, store_products, daily_fact
-    and master tables under ``out_dir``; returns the written master table.
-
-    The clean panel is written once to a staging folder of this run, so the
-    validation and the four tables read it instead of recomputing it. On any
-    violation the job raises and earlier tables stay as they were."""
-    staging = run_dir(spark, "warehouse_staging")
-    write_parquet(cleaning.clean_daily_ops(landed_rows), f"{staging}/clean")
-    c = spark.read.parquet(f"{staging}/clean")
-    stores, products = warehouse.stores_dim(c), warehouse.store_products_dim(c)
-    fact = warehouse.daily_fact(c)
-    broken = [r.asDict() for r in warehouse.constraint_violations(stores, products, fact)
+def build_warehouse_tables(records: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the stores, store_products, daily_fact, master and quarantine
+    tables of current records below ``out_dir``; returns the master table.
+
+    Records are settled once (see ``warehouse.settled_warehouse``) and all
+    tables come from that. The written tables are then checked by the
+    warehouse's rules: on any violation the job raises, and readers keep the
+    tables they had. ``releases.read_published`` reads the newest ones."""
+    spark = records.sparkSession
+    staging, release = run_dir(spark, "warehouse_staging"), Release(spark, out_dir)
+    stores, products, settled = warehouse.settled_warehouse(records)
+    write_parquet(settled, staging)
+    settled = spark.read.parquet(staging)
+    facts, aside = settled.where("reason is null"), settled.where("reason is not null")
+    month = F.date_format("record_date", "yyyy-MM").alias("record_month")
+    by_month = dict(partition_by=["record_month"], sort_by=["store_id", "product_id", "record_date"])
+    release.write(stores, "stores", sort_by=["store_id"])
+    release.write(products, "store_products", sort_by=["store_id", "product_id"])
+    release.write(facts.select(*FACT_COLUMNS, month), "daily_fact", **by_month)
+    release.write(warehouse.settled_master(facts).select("*", month), "master", **by_month)
+    release.write(aside.drop("region", "category").withColumnsRenamed({"filed_region": "region", "filed_category": "category"})
+                  .select(*SOURCE_COLUMNS, "ingested_at", "reason"), "quarantine", partition_by=["reason"])
+    broken = [r.asDict() for r in warehouse.constraint_violations(*map(release.read, ("stores", "store_products", "daily_fact")))
               .where("violations > 0").collect()]
     if broken:
         raise WarehouseValidationError(broken)
-    write_parquet(stores, f"{out_dir}/stores", sort_by=["store_id"])
-    write_parquet(products, f"{out_dir}/store_products", sort_by=["store_id", "product_id"])
-    month = F.date_format("record_date", "yyyy-MM").alias("record_month")
-    write_parquet(fact.select("*", month), f"{out_dir}/daily_fact",
-                  partition_by=["record_month"], sort_by=["store_id", "product_id", "record_date"])
-    stored_fact = spark.read.parquet(f"{out_dir}/daily_fact").drop("record_month")
-    master = warehouse.master_table(stored_fact, spark.read.parquet(f"{out_dir}/stores"),
-                                    spark.read.parquet(f"{out_dir}/store_products"))
-    write_parquet(master.select("*", month), f"{out_dir}/master",
-                  partition_by=["record_month"], sort_by=["store_id", "product_id", "record_date"])
-    return spark.read.parquet(f"{out_dir}/master").select(*MASTER_COLUMNS)
+    release.publish()
+    return release.read("master").select(*MASTER_COLUMNS)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the warehouse from landed records. When the rules are broken
-    the job writes nothing and returns no rows."""
-    out_dir = out_dir or run_dir(spark, "warehouse")
-    try:
-        return build_warehouse_tables(spark, landed(spark, data_dir), out_dir)
-    except WarehouseValidationError:
-        c = clean(spark, data_dir)
-        schema = warehouse.master_table(warehouse.daily_fact(c), warehouse.stores_dim(c),
-                                        warehouse.store_products_dim(c)).schema
-        return spark.createDataFrame([], schema)
+    """Rebuild the warehouse from the current records."""
+    return build_warehouse_tables(current(spark, data_dir, reuse=True), out_dir or run_dir(spark, "warehouse"))
 
 
 def quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   sort_by: list[str] | None = None) -> None:
     """Replace a Parquet table; optional partition columns and in-file order
-    (sorted files compress better and keep min/max statistics tight)."""
+    (sorted files compress better and keep min/max statistics tight).
+
+    Rows are first brought together by partition, in tasks of even size, so a
+    partition gets as many files as its data need and not one from every task."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

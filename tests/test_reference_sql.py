@@ -26,6 +26,7 @@ CASES = {
     "store_products_dim": (warehouse_jobs.store_products_dim, warehouse.STORE_PRODUCTS_DIM_SQL),
     "daily_fact": (warehouse_jobs.daily_fact, warehouse.DAILY_FACT_SQL),
     "master_table": (warehouse_jobs.master_table, warehouse.MASTER_TABLE_SQL),
+    "build_warehouse": (warehouse_jobs.build_warehouse, warehouse.SETTLED_MASTER_SQL),
     "constraint_violations": (warehouse_jobs.constraint_violations,
                               warehouse.CONSTRAINT_VIOLATIONS_SQL),
     "current_stock": (warehouse_jobs.current_stock, warehouse.CURRENT_STOCK_SQL),
