@@ -319,7 +319,10 @@ def inventory_summary_chain(m: DataFrame) -> DataFrame:
     newest = m.agg(F.max("record_date").alias("_newest"))
     periods = F.array(F.lit("all"), *[F.when(F.col("record_date") >= F.date_sub("_newest", n), F.lit(f"last_{n}_days"))
                                       for n in (30, 90)])
-    return inventory_summary(m.crossJoin(newest).withColumn("period", F.explode(F.array_compact(periods))), by=("period",))
+    found = inventory_summary(m.crossJoin(newest).withColumn("period", F.explode(F.array_compact(periods))), by=("period",))
+    # Each period has its row, even without any record.
+    every = m.sparkSession.createDataFrame([(p,) for p in ("all", "last_30_days", "last_90_days")], "period string")
+    return every.join(found, "period", "left").fillna(0, subset=["inventory_value", "lost_units", "lost_revenue"])
 
 
 # ---------------------------------------------------------------- breakdowns
