@@ -18,7 +18,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
+
+from .rows import shape
 
 WORD_FILE = "word_bpe_49k.json"
 #: Stretches of text whose ids a worker remembers, about 200 bytes each.
@@ -218,8 +220,7 @@ def encode_texts(documents: DataFrame, path: str, text: str = "text", into: str
                                                pa.array(np.frombuffer(b"".join(coded), "<i4")))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), ids], ["row", into])
 
-    shape = source.schema["row"].dataType.simpleString()
-    coded = source.mapInArrow(encode, f"row {shape}, `{into}` array<int>")
+    coded = source.mapInArrow(encode, shape(row=source.schema["row"].dataType, **{into: T.ArrayType(T.IntegerType())}))
     return coded.select(*[F.col(f"row.`{c}`").alias(c) for c in others], into)
 
 
@@ -233,5 +234,4 @@ def decode_ids(coded: DataFrame, path: str, ids: str = "ids", into: str = "text"
             yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(texts, pa.string())], [*columns, into])
 
     kept = coded.drop(into)
-    shape = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(decode, f"{shape}, `{into}` string")
+    return kept.mapInArrow(decode, shape(**{f.name: f.dataType for f in kept.schema}, **{into: "string"}))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from .labelled_pages import labelled_pages
+from .rows import shape
 
 BLOCKS = frozenset("""html body address article aside blockquote center dd details dialog dir div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary
@@ -74,7 +75,8 @@ def _hidden_ends(page: str) -> dict[int, int]:
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Block elements of a page, parents first, and its blocks of text, each
     with the number of the element that holds it. A hidden element that is
-    never closed ends where a block element next begins or ends."""
+    never closed ends where a block element next begins or ends, and such a link
+    with the block it began in."""
     nodes, open_nodes, blocks = [Node("root", -1)], [0], []
     held: list[str] = []
     links, at, end = 0, 0, len(page)
@@ -114,7 +116,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = stop.end() if stop else end
         elif tag == "a":
-            links = 0 if closing else 1
+            # The depth at which a link opened; an anchor without a target is none.
+            links = len(open_nodes) if not closing and re.search(r"\bhref\b", rest, re.I) else 0
         elif tag == "br":
             held.append(" ")
         elif tag in BLOCKS:
@@ -123,9 +126,11 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 depth = next((i for i in range(len(open_nodes) - 1, 0, -1) if nodes[open_nodes[i]].tag == tag), 0)
                 if depth:
                     del open_nodes[depth:]
+                links = links if len(open_nodes) >= links else 0
                 continue
             while len(open_nodes) > 1 and nodes[open_nodes[-1]].tag in ENDS.get(tag, ()):
                 open_nodes.pop()
+            links = links if len(open_nodes) >= links else 0
             names = [w for m in _NAMES.findall(rest) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w]
             nodes.append(Node(tag, open_nodes[-1], names, label=_MARK.get(rest.rpartition("data-content")[2], 1)
                               if "data-content" in rest else None))
@@ -232,6 +237,5 @@ def extract_text(pages: DataFrame, model: TreeModel | None = None, source: str =
             texts = [main_text(page.as_py() or "", model) for page in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
 
-    shape = packed.schema["row"].dataType.simpleString()
-    return packed.mapInArrow(extract, f"row {shape}, text string").select(
+    return packed.mapInArrow(extract, shape(row=packed.schema["row"].dataType, text="string")).select(
         *[F.col(f"row.`{c}`").alias(c) for c in others], "text")

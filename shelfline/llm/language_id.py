@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from .bpe import text_groups
 from .counters import summed_counters
+from .rows import shape
 
 FEATURES = 1 << 15
 #: Documents of each language that the regression is fitted on.
@@ -163,6 +164,5 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
                     [batch.column(0).slice(start, len(texts)), pa.array(named, pa.string()), pa.array(scores, pa.float64())],
                     ["row", "lang_pred", "score"])
 
-    shape = source.schema["row"].dataType.simpleString()
-    found = source.mapInArrow(predict, f"row {shape}, lang_pred string, score double")
+    found = source.mapInArrow(predict, shape(row=source.schema["row"].dataType, lang_pred="string", score="double"))
     return found.select(*[F.col(f"row.`{c}`").alias(c) for c in others], "lang_pred", "score")

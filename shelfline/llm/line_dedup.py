@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .rows import REST, ROW, TEXT, keyed, restored
+from .rows import REST, ROW, TEXT, keyed, restored, shape, tells_apart
 from .text_bytes import Hashed, hash_bytes, owners, text_slices, word_bounds
 
 WINDOW = 3
@@ -33,28 +33,35 @@ def remove_repeated_lines(documents: DataFrame, order: str = "doc_id", text: str
     A window is three consecutive lines that hold a word, compared exactly;
     lines without one are skipped over and always stay. Of equal windows the
     first, by the ``order`` column (NULL last) and then by place, keeps its
-    lines; those of all others go. The result has the input's columns and
+    lines; those of all others go, in copies of a row as well. The result has the input's columns and
     ``n_lines`` and ``n_removed``. Texts under three lines stay as they are; a
-    NULL text becomes empty. Rows equal in all
-    columns are taken as one and the same, and none removes lines of another.
+    NULL text becomes empty.
     """
-    numbered = keyed(documents, text)
+    by_key = tells_apart(documents)
+    numbered = keyed(documents, text, by_key=by_key)
+    if not by_key:
+        # Equal rows are looked at twice at most: the first of them, and another one that stands for the rest.
+        copies = F.when(F.col("times") > 1, F.array(F.lit(1).cast("long"), F.col("times") - 1)).otherwise(F.array(F.lit(1).cast("long")))
+        numbered = (numbered.groupBy(ROW).agg(F.first(TEXT).alias(TEXT), F.first(REST).alias(REST), F.count("*").alias("times"))
+                    .select(ROW, TEXT, REST, F.posexplode(copies).alias("copy", "times"))
+                    .select(F.xxhash64(ROW, "copy").alias(ROW), TEXT, F.col(REST).withField("_", F.struct("copy", "times")).alias(REST)))
     rank = (F.coalesce(F.col(f"{REST}.`{order}`").cast("long"), F.lit((1 << 63) - 1))
             if order in documents.columns else F.lit(0).cast("long"))
-    ranked = numbered.select(ROW, TEXT, REST, rank.alias("rank"))
+    copy = F.lit(0) if by_key else F.col(f"{REST}._.copy")
+    ranked = numbered.select(ROW, TEXT, REST, rank.alias("rank"), copy.alias("copy"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, ranks = batch.column(ROW).to_numpy(), batch.column("rank").to_numpy()
+            keys, ranks, copies = (batch.column(c).to_numpy() for c in (ROW, "rank", "copy"))
             for row, end, data, offsets in text_slices(batch, TEXT):
                 starts, ends, first = _lines(data, offsets)
                 owner = owners(first)
                 at = np.flatnonzero(np.arange(len(owner)) + WINDOW <= first[1:][owner])
                 hashes = Hashed(hash_bytes(data).stretch(starts, ends)).stretch(at, at + WINDOW)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(ranks[row:end][owner[at]]),
+                    [pa.array(hashes.view(np.int64)), pa.array(ranks[row:end][owner[at]]), pa.array(copies[row:end][owner[at]]),
                      pa.array(keys[row:end][owner[at]]), pa.array((at - first[owner[at]]).astype(np.int32))],
-                    ["window", "rank", ROW, "place"])
+                    ["window", "rank", "copy", ROW, "place"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,13 +89,14 @@ def remove_repeated_lines(documents: DataFrame, order: str = "doc_id", text: str
                      pa.array(np.diff(first).astype(np.int64)), pa.array(removed, pa.int64())],
                     [TEXT, REST, "n_lines", "n_removed"])
 
-    seen = ranked.select(ROW, TEXT, "rank").mapInArrow(windows, f"window long, rank long, {ROW} long, place int")
-    place = F.struct("rank", ROW, "place")
+    seen = ranked.select(ROW, TEXT, "rank", "copy").mapInArrow(windows, f"window long, rank long, copy int, {ROW} long, place int")
+    place = F.struct("rank", "copy", ROW, "place")
     first = (seen.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times"))
              .where("times > 1").drop("times"))
     later = (seen.join(first, "window").where(place > F.col("first"))
              .groupBy(ROW).agg(F.collect_set("place").alias("places")))
-    rest = numbered.schema[REST].dataType.simpleString()
     cleaned = (ranked.join(later, ROW, "left").select(TEXT, REST, "places")
-               .mapInArrow(cut, f"{TEXT} string, {REST} {rest}, n_lines long, n_removed long"))
+               .mapInArrow(cut, shape(**{TEXT: "string", REST: ranked.schema[REST].dataType}, n_lines="long", n_removed="long")))
+    if not by_key:
+        cleaned = cleaned.withColumn("again", F.explode(F.sequence(F.lit(1).cast("long"), F.col(f"{REST}._.times"))))
     return restored(cleaned, documents.columns, text, ("n_lines", "n_removed"))

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, functions as F
 
+from .rows import shape
 from .text_bytes import Hashed, hash_bytes, mix, owners, runs_covered, text_slices, word_bounds
 
 CUTOFFS = (0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05)
@@ -87,7 +88,6 @@ def with_counts(documents: DataFrame, text: str = "text", keep_text: bool = True
     holds at least twice. Lines count if they hold a word.
     """
     columns = [c for c in documents.columns if c != "counts" and (keep_text or c != text)]
-    kind = "struct<" + ", ".join(f"{c}: bigint" for c in COUNTS) + ">"
     source = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
                               F.col(f"`{text}`").alias("text"))
 
@@ -98,8 +98,7 @@ def with_counts(documents: DataFrame, text: str = "text", keep_text: bool = True
                     [pa.array(np.asarray(c, np.int64)) for c in _count_slice(data, offsets)], list(COUNTS))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), counted], ["row", "counts"])
 
-    shape = source.schema["row"].dataType.simpleString()
-    return (source.mapInArrow(count, f"row {shape}, counts {kind}")
+    return (source.mapInArrow(count, shape(row=source.schema["row"].dataType, counts=shape(**dict.fromkeys(COUNTS, "long"))))
             .select(*[F.col(f"row.`{c}`").alias(c) for c in columns], "counts"))
 
 

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 ROW, TEXT, REST = "row_key", "row_text", "row_rest"
 
 
+def shape(**columns: T.DataType | str) -> T.StructType:
+    """A schema of these columns, whose structs may hold names of any form."""
+    found = T.StructType()
+    for name, kind in columns.items():
+        found = found.add(name, kind)
+    return found
+
+
 def tells_apart(documents: DataFrame, key: str = "doc_id") -> bool:
     """Whether ``key`` is an integer column without NULLs or repeats."""
     if dict(documents.dtypes).get(key) not in ("tinyint", "smallint", "int", "bigint"):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from .repeats import partitions_for, repeated_entries
-from .rows import REST, ROW, TEXT, keyed, restored
+from .rows import REST, ROW, TEXT, keyed, restored, shape
 from .text_bytes import Hashed, hash_bytes, owners, runs_covered, text_slices, word_bounds
 
 PERIOD = 21
@@ -94,7 +94,6 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, text: str =
     fields = {ROW: "int64", "place": "int32"}
     likely = by_row(repeated_entries(scanned.select(ROW, TEXT), anchors, fields, parts, key_bytes=5))
     found = by_row(repeated_entries(rows.join(likely, ROW).select(ROW, TEXT, "places", REST), windows, fields, parts))
-    rest = rows.schema[REST].dataType.simpleString()
     cleaned = (rows.join(found, ROW, "left").select(TEXT, REST, "places")
-               .mapInArrow(cut, f"{TEXT} string, {REST} {rest}, n_words long, n_removed long"))
+               .mapInArrow(cut, shape(**{TEXT: "string", REST: rows.schema[REST].dataType}, n_words="long", n_removed="long")))
     return restored(cleaned, documents.columns, text, ("n_words", "n_removed"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..session import shared_dir
 from .repeats import partitions_for, repeated_entries
-from .rows import REST, ROW, TEXT, keyed, restored
+from .rows import REST, ROW, TEXT, keyed, restored, shape
 from .text_bytes import hash_bytes, owners, text_slices
 
 ANCHOR = 32
@@ -255,7 +255,7 @@ def remove_repeated_strings(documents: DataFrame, window: int = 400, text: str =
                      pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
                     [TEXT, REST, "n_bytes", "n_removed", "n_spans"])
 
-    rest, kind = rows.schema[REST].dataType.simpleString(), "binary" if as_bytes else "string"
+    found = {TEXT: "binary" if as_bytes else "string", REST: rows.schema[REST].dataType}
     cleaned = (rows.join(gone, ROW, "left").select(TEXT, REST, "gone")
-               .mapInArrow(cut, f"{TEXT} {kind}, {REST} {rest}, n_bytes long, n_removed long, n_spans long"))
+               .mapInArrow(cut, shape(**found, n_bytes="long", n_removed="long", n_spans="long")))
     return restored(cleaned, documents.columns, text, ("n_bytes", "n_removed", "n_spans"))
