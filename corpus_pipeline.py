@@ -22,13 +22,16 @@ def _like(result: DataFrame, documents: DataFrame) -> DataFrame:
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         result = result.withColumn("n_chars", F.length("text").cast(kind))
-    return result.select(*documents.columns)
+    return result.select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return judged_documents(docs, labels, keep_text=True).where("kept").select(*docs.columns)
+    # Packed away, no column can be mistaken for one of the verdict's.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    kept = judged_documents(docs.select("doc_id", "lang", "text", others), labels, keep_text=True).where("kept")
+    return kept.select(*[F.col("text" if c == "text" else f"others.`{c}`").alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
