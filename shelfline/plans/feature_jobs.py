@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 from ..operators import features as FE
@@ -41,10 +41,10 @@ def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(cur: DataFrame) -> DataFrame:
-    """The model feature matrix of a current-records table; the split, read
-    by both the id codes and the matrix, is computed once."""
-    split = reused(FE.chronological_split(cur))
-    return FE.model_feature_matrix(FE.build_feature_table(cur), split, FE.encode_ids(split))
+    """The model feature matrix of a current-records table."""
+    part = FE.split_part(cur).alias("part")
+    codes = FE.encode_ids(cur.select("store_id", "product_id", part))
+    return FE.model_feature_matrix(FE.build_feature_table(cur).select("*", part), codes)
 
 
 def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,8 @@ def build_feature_table(spark: SparkSession, data_dir: str,
     write_parquet(table, f"{out_dir}/features_parquet", sort_by=["store_id", "product_id",
                                                                    "record_date"])
     stored = spark.read.parquet(f"{out_dir}/features_parquet")
-    split = FE.chronological_split(stored).select(*KEY, "part")
-    parts = stored.join(split, KEY, "inner")
-    write_features(stored, parts.where(F.col("part") == "train").drop("part"),
-                   parts.where(F.col("part") == "test").drop("part"), out_dir)
+    part = FE.split_part(stored)
+    write_features(stored, stored.where(part == "train"), stored.where(part == "test"), out_dir)
     return stored.select(*FE.FEATURE_COLUMNS)
 
 

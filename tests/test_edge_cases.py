@@ -105,3 +105,11 @@ def test_rows_landed_at_once_have_a_fixed_winner(spark):
     found = [latest_per_key(current(spark, some).repartition(n)).collect() for some in (rows, rows[::-1]) for n in (1, 4)]
     assert found.count(found[0]) == 4 and len(found[0]) == 1
     assert (found[0][0]["region"], found[0][0]["demand"]) == ("South", None)
+
+
+@pytest.mark.parametrize("share", [0.0, 0.1, 0.5, 0.8, 0.99, 1.0])
+def test_parts_follow_from_the_boundary_key(spark, share):
+    rows = current(spark, [record(day=f"2023-05-0{d}", store=f"S{s}", product=f"P{p}") for d in range(1, 4) for s in range(3) for p in range(4) if (d + s * p) % 3])
+    split = {tuple(r[c] for c in ("record_date", "store_id", "product_id")): r["part"] for r in features.chronological_split(rows, share).collect()}
+    own = rows.select("record_date", "store_id", "product_id", features.split_part(rows, share).alias("part")).collect()
+    assert {tuple(r)[:3]: r["part"] for r in own} == split
