@@ -15,7 +15,9 @@ from shelfline.sources.tables import read_daily_ops
 
 @pytest.fixture(scope="module")
 def landed(spark, data_root):
-    return read_daily_ops(spark, os.path.join(data_root, "sf0.001")).cache()
+    rows = read_daily_ops(spark, os.path.join(data_root, "sf0.001")).cache()
+    yield rows
+    rows.unpersist()
 
 
 @pytest.fixture(scope="module")
