@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ from .text_bytes import Hashed, hash_bytes, mix, owners, text_slices, word_bound
 
 SHINGLE = 5
 COUNTERS = 1 << 20
-HUB_ROUNDS = 2
+#: Texts of a shingle beyond which they meet at a hub.
+CROWD = 8
 #: Bytes of each shingle's hash in the full sets.
 SET_BYTES = 6
 #: Tasks that the partners of one text may be spread over.
@@ -104,35 +105,75 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              [ROW, "shingles"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets are similar enough.
+def _beside(pairs: DataFrame, sets: DataFrame,
+            compared: Callable[[np.ndarray, np.ndarray], tuple[bool, np.ndarray | None]]) -> DataFrame:
+    """The pairs (a, b) with what ``compared`` finds for b's set and a's: whether
+    they are ``linked``, and ``keys`` to look a up by.
 
     Sets meet at sites: b's goes once to each site at which it has partners, and
     the partners of one b are spread over ``SITES`` of them.
     """
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         middle = np.zeros(0, np.uint64)
         for batch in batches:
-            kept = []
+            kept, linked, keys = [], [], []
             for a, b, blob in zip(batch.column(ROW).to_pylist(), batch.column("b").to_pylist(), batch.column("shingles")):
                 blob = blob.as_buffer()
                 one = unpacked(blob, 0, len(blob) // SET_BYTES, SET_BYTES, "<u8")
+                kept.append(a != b)
                 if a == b:
                     middle = one
-                    kept.append(False)
                     continue
-                both = np.sort(np.concatenate([middle, one]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                kept.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(ROW), batch.column("b")], ["a", "b"]).filter(
-                pa.array(kept, pa.bool_()))
+                found = compared(middle, one)
+                linked.append(found[0])
+                keys.append(found[1])
+            pairs = pa.RecordBatch.from_arrays([batch.column(ROW), batch.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([*pairs.columns, pa.array(linked, pa.bool_()), pa.array(keys, pa.list_(pa.int64()))],
+                                             ["a", "b", "linked", "keys"])
 
     pairs = pairs.select(F.col("a").alias(ROW), "b", F.pmod(F.xxhash64("a"), F.lit(SITES)).alias("site"))
     middles = pairs.select(F.col("b").alias(ROW), "b", "site").distinct()
     return (pairs.union(middles).join(sets, ROW)
             .repartition(partitions_for(pairs), "b", "site")
             .sortWithinPartitions("b", "site", F.col(ROW) != F.col("b"))
-            .select(ROW, "b", "shingles").mapInArrow(compare, "a long, b long"))
+            .select(ROW, "b", "shingles").mapInArrow(meet, "a long, b long, linked boolean, keys array<long>"))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets are similar enough."""
+    def similar(one: np.ndarray, other: np.ndarray) -> tuple[bool, None]:
+        both = np.sort(np.concatenate([one, other]), kind="stable")
+        common = int((both[1:] == both[:-1]).sum())
+        return 100 * common >= percent * (len(both) - common), None
+
+    return _beside(pairs, sets, similar).where("linked").select("a", "b")
+
+
+def difference_prefix(hub: np.ndarray, one: np.ndarray, percent: int) -> tuple[bool, np.ndarray]:
+    """Whether a set is linked to its hub, and the shingles that it is looked up
+    by among the sets of the same hub.
+
+    Let d(x) be the shingles that only one of x and the hub h has. Two sets x and
+    y are linked if they differ in at most c * (|x| + |y|) shingles, with
+    c = (1 - t) / (1 + t), so d(x) and d(y) share half of
+    |d(x)| - c|x| + |d(y)| - c|y| or more. |d(y)| - c|y| is never below -c|h|, and
+    above c|h| if y is not linked to the hub. Unless both are linked to it, d(x)
+    and d(y) thus share a shingle, also of their first ones in a common order.
+    """
+    both = np.sort(np.concatenate([hub, one]), kind="stable")
+    same = both[1:] == both[:-1]
+    common = int(same.sum())
+    linked = 100 * common >= percent * (len(both) - common)
+    alone = np.ones(len(both), bool)
+    alone[1:] &= ~same
+    alone[:-1] &= ~same
+    differing = both[alone]
+    size = len(one) - len(hub) if linked else len(one) + len(hub)
+    shared = max(1, -(-((100 + percent) * len(differing) - (100 - percent) * size) // (2 * (100 + percent))))
+    # What copies add is rarer than what they leave out.
+    left_out = np.isin(differing, hub)
+    ranked = np.concatenate([differing[~left_out], differing[left_out]])
+    return linked, ranked[:max(len(differing) - shared + 1, 0)].view(np.int64)
 
 
 def _fit(one: Column, other: Column, percent: int) -> Column:
@@ -160,33 +201,59 @@ def _with_partners(live: DataFrame, percent: int) -> DataFrame:
             .where("found >= claim").select(ROW))
 
 
-def _hub_pairs(live: DataFrame, turn: int, percent: int) -> DataFrame:
-    """At most one pair for each text: with the hub, of another group and of
-    fitting size, that most of its shingles name. A shingle's hub is one of its
-    texts, another each turn."""
-    hub = F.struct(F.xxhash64(ROW, F.lit(turn)).alias("order"), F.col(ROW).alias("b"), F.col("part").alias("of"),
-                   F.col("n_shingles").alias("n"), F.col("least").alias("claim"))
+def _crowded(live: DataFrame) -> DataFrame:
+    """Rows of the shingles that many texts have, with how ``usual`` each text is:
+    how many others its shingles have, for its size."""
+    keys = live.groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") > CROWD)
+    crowd = live.join(keys, "key")
+    usual = crowd.groupBy(ROW).agg((F.sum("texts") / F.max("n_shingles")).alias("usual"))
+    return crowd.drop("texts").join(usual, ROW)
+
+
+def _hub_pairs(live: DataFrame, percent: int) -> DataFrame:
+    """At most one pair (a, b) for each text a: with the hub of fitting size that
+    most of its shingles name. A shingle's hub is the most usual of its texts,
+    from which copies of a text differ least, and each in its own way."""
+    hub = F.struct((-F.col("usual")).alias("order"), F.col(ROW).alias("b"), F.col("n_shingles").alias("n"),
+                   F.col("least").alias("claim"))
     hubs = live.groupBy("key").agg(F.min(hub).alias("hub"))
-    return (live.join(hubs, "key").where("hub.of != part").where(_fit(F.col("n_shingles"), F.col("hub.n"), percent))
+    return (live.join(hubs, "key").where(F.col("hub.b") != F.col(ROW)).where(_fit(F.col("n_shingles"), F.col("hub.n"), percent))
             .groupBy(F.col(ROW).alias("a"), "hub.b")
             .agg(F.count("*").alias("shared"), F.min(F.least("least", "hub.claim")).alias("least"))
             .where("shared >= least")
             .groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
 
 
+def _pairs_at_hubs(spokes: DataFrame) -> DataFrame:
+    """Pairs of texts with the same hub, not both linked to it, that share one
+    of the shingles in which they differ from it."""
+    entries = spokes.select("a", "b", "linked", F.explode("keys").alias("key"))
+    others = entries.select(F.col("a").alias("other"), "b", F.col("linked").alias("other_linked"), "key")
+    return (entries.where("not linked").join(others, ["b", "key"]).where("other_linked or a < other")
+            .select("a", F.col("other").alias("b")).distinct())
+
+
 def _pairs_between(live: DataFrame, percent: int) -> DataFrame:
     """All pairs of texts in different groups that share enough of their
-    prefixes. Shingles known to one group only are passed over."""
-    mixed = live.groupBy("key").agg(F.min("part").alias("one"), F.max("part").alias("other")).where("one != other").select("key")
-    live = live.join(mixed, "key", "left_semi")
-    a, b = (live.select("key", "early", *[F.col(c).alias(f"{c}_{side}") for c in (ROW, "part", "least", "n_shingles")])
+    prefixes. Shingles known to one group only are passed over, and texts of
+    a shingle's largest group only meet those outside it."""
+    groups = live.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.count("*").alias("parts"), F.max_by("part", F.struct("n", "part")).alias("largest"))
+    live = live.join(groups.where("parts > 1").select("key", "largest"), "key").withColumn(
+        "outside", F.col("part") != F.col("largest"))
+    a, b = (live.select("key", "early", "outside", *[F.col(c).alias(f"{c}_{side}") for c in (ROW, "part", "least", "n_shingles")])
             for side in "ab")
+    a = a.where("early")
     smaller = F.struct("n_shingles_a", f"{ROW}_a") < F.struct("n_shingles_b", f"{ROW}_b")
-    return (a.where("early").drop("early").join(b.drop("early"), "key").where("part_a != part_b").where(smaller)
-            .where(_fit(F.col("n_shingles_a"), F.col("n_shingles_b"), percent))
+
+    def met(a: DataFrame, b: DataFrame) -> DataFrame:
+        return (a.drop("early", "outside").join(b.drop("early", "outside"), "key").where("part_a != part_b").where(smaller)
+                .where(_fit(F.col("n_shingles_a"), F.col("n_shingles_b"), percent)))
+
+    return (met(a.where("outside"), b).union(met(a.where("not outside"), b.where("outside")))
             .groupBy(F.col(f"{ROW}_a").alias("a"), F.col(f"{ROW}_b").alias("b"))
             .agg(F.count("*").alias("shared"), F.min(F.least("least_a", "least_b")).alias("least"))
-            .where("shared >= least"))
+            .where("shared >= least").select("a", "b"))
 
 
 def _grouped(rows: DataFrame, percent: int) -> DataFrame:
@@ -228,14 +295,14 @@ def _grouped(rows: DataFrame, percent: int) -> DataFrame:
      .write.bucketBy(parts, ROW).option("path", run_dir(spark, "shingles")).saveAsTable(table))
     whole = spark.table(table)
 
-    links = spark.createDataFrame([], "a long, b long")
-    grouped = live.withColumn("part", F.col(ROW))
-    for turn in range(HUB_ROUNDS):
-        links = links.union(_verified(_hub_pairs(grouped, turn, percent), whole, percent)).checkpoint()
-        groups = components(links)
-        grouped = live.join(groups.withColumnsRenamed({"id": ROW, "component_id": "part"}), ROW, "left").withColumn(
-            "part", F.coalesce("part", ROW))
-    links = links.union(_verified(_pairs_between(grouped, percent), whole, percent))
+    # Texts of a crowd meet their hub, and each other by how they differ from it.
+    spokes = _beside(_hub_pairs(_crowded(live), percent), whole, lambda hub, one: difference_prefix(hub, one, percent)).checkpoint()
+    part = (spokes.select(F.col("a").alias(ROW), F.col("b").alias("part"))
+            .union(spokes.select("b", "b").distinct()).groupBy(ROW).agg(
+                F.coalesce(F.max(F.when(F.col("part") == F.col(ROW), F.col(ROW))), F.max("part")).alias("part")))
+    grouped = live.join(part, ROW, "left").withColumn("part", F.coalesce("part", ROW))
+    pairs = _pairs_at_hubs(spokes).union(_pairs_between(grouped, percent)).distinct()
+    links = spokes.where("linked").select("a", "b").union(_verified(pairs, whole, percent))
     groups = components(links)
     spark.sql(f"DROP TABLE {table}")
 
