@@ -31,6 +31,8 @@ SHINGLE = 5
 COUNTERS = 1 << 20
 #: Texts of a shingle beyond which they meet at a hub.
 CROWD = 8
+#: Differences from its hub that a text must share with another, if so many are sure.
+MATCHES = 3
 #: Bytes of each shingle's hash in the full sets.
 SET_BYTES = 6
 #: Tasks that the partners of one text may be spread over.
@@ -106,9 +108,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _beside(pairs: DataFrame, sets: DataFrame,
-            compared: Callable[[np.ndarray, np.ndarray], tuple[bool, np.ndarray | None]]) -> DataFrame:
+            compared: Callable[[np.ndarray, np.ndarray], tuple[bool, int, np.ndarray | None]]) -> DataFrame:
     """The pairs (a, b) with what ``compared`` finds for b's set and a's: whether
-    they are ``linked``, and ``keys`` to look a up by.
+    they are ``linked``, and ``keys`` to look a up by, of which it must share ``least``.
 
     Sets meet at sites: b's goes once to each site at which it has partners, and
     the partners of one b are spread over ``SITES`` of them.
@@ -116,7 +118,7 @@ def _beside(pairs: DataFrame, sets: DataFrame,
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         middle = np.zeros(0, np.uint64)
         for batch in batches:
-            kept, linked, keys = [], [], []
+            kept, found = [], []
             for a, b, blob in zip(batch.column(ROW).to_pylist(), batch.column("b").to_pylist(), batch.column("shingles")):
                 blob = blob.as_buffer()
                 one = unpacked(blob, 0, len(blob) // SET_BYTES, SET_BYTES, "<u8")
@@ -124,41 +126,39 @@ def _beside(pairs: DataFrame, sets: DataFrame,
                 if a == b:
                     middle = one
                     continue
-                found = compared(middle, one)
-                linked.append(found[0])
-                keys.append(found[1])
+                found.append(compared(middle, one))
             pairs = pa.RecordBatch.from_arrays([batch.column(ROW), batch.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
-            yield pa.RecordBatch.from_arrays([*pairs.columns, pa.array(linked, pa.bool_()), pa.array(keys, pa.list_(pa.int64()))],
-                                             ["a", "b", "linked", "keys"])
+            added = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.bool_(), pa.int32(), pa.list_(pa.int64())))]
+            yield pa.RecordBatch.from_arrays([*pairs.columns, *added], ["a", "b", "linked", "least", "keys"])
 
     pairs = pairs.select(F.col("a").alias(ROW), "b", F.pmod(F.xxhash64("a"), F.lit(SITES)).alias("site"))
     middles = pairs.select(F.col("b").alias(ROW), "b", "site").distinct()
     return (pairs.union(middles).join(sets, ROW)
             .repartition(partitions_for(pairs), "b", "site")
             .sortWithinPartitions("b", "site", F.col(ROW) != F.col("b"))
-            .select(ROW, "b", "shingles").mapInArrow(meet, "a long, b long, linked boolean, keys array<long>"))
+            .select(ROW, "b", "shingles").mapInArrow(meet, "a long, b long, linked boolean, least int, keys array<long>"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar enough."""
-    def similar(one: np.ndarray, other: np.ndarray) -> tuple[bool, None]:
+    def similar(one: np.ndarray, other: np.ndarray) -> tuple[bool, int, None]:
         both = np.sort(np.concatenate([one, other]), kind="stable")
         common = int((both[1:] == both[:-1]).sum())
-        return 100 * common >= percent * (len(both) - common), None
+        return 100 * common >= percent * (len(both) - common), 0, None
 
     return _beside(pairs, sets, similar).where("linked").select("a", "b")
 
 
-def difference_prefix(hub: np.ndarray, one: np.ndarray, percent: int) -> tuple[bool, np.ndarray]:
-    """Whether a set is linked to its hub, and the shingles that it is looked up
-    by among the sets of the same hub.
+def difference_prefix(hub: np.ndarray, one: np.ndarray, percent: int) -> tuple[bool, int, np.ndarray]:
+    """Whether a set is linked to its hub, how many shingles it must share with
+    another set of that hub, and those that it is looked up by.
 
     Let d(x) be the shingles that only one of x and the hub h has. Two sets x and
     y are linked if they differ in at most c * (|x| + |y|) shingles, with
     c = (1 - t) / (1 + t), so d(x) and d(y) share half of
     |d(x)| - c|x| + |d(y)| - c|y| or more. |d(y)| - c|y| is never below -c|h|, and
     above c|h| if y is not linked to the hub. Unless both are linked to it, d(x)
-    and d(y) thus share a shingle, also of their first ones in a common order.
+    and d(y) thus share a shingle or more, also among their first ones in a common order.
     """
     both = np.sort(np.concatenate([hub, one]), kind="stable")
     same = both[1:] == both[:-1]
@@ -173,7 +173,8 @@ def difference_prefix(hub: np.ndarray, one: np.ndarray, percent: int) -> tuple[b
     # What copies add is rarer than what they leave out.
     left_out = np.isin(differing, hub)
     ranked = np.concatenate([differing[~left_out], differing[left_out]])
-    return linked, ranked[:max(len(differing) - shared + 1, 0)].view(np.int64)
+    least = min(shared, MATCHES)
+    return linked, least, ranked[:max(len(differing) - shared + least, 0)].view(np.int64)
 
 
 def _fit(one: Column, other: Column, percent: int) -> Column:
@@ -225,12 +226,15 @@ def _hub_pairs(live: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_at_hubs(spokes: DataFrame) -> DataFrame:
-    """Pairs of texts with the same hub, not both linked to it, that share one
-    of the shingles in which they differ from it."""
-    entries = spokes.select("a", "b", "linked", F.explode("keys").alias("key"))
-    others = entries.select(F.col("a").alias("other"), "b", F.col("linked").alias("other_linked"), "key")
+    """Pairs of texts with the same hub, not both linked to it, that share
+    enough of the shingles in which they differ from it."""
+    entries = spokes.select("a", "b", "linked", "least", F.explode("keys").alias("key"))
+    others = entries.select(F.col("a").alias("other"), "b", F.col("linked").alias("other_linked"),
+                            F.col("least").alias("claim"), "key")
     return (entries.where("not linked").join(others, ["b", "key"]).where("other_linked or a < other")
-            .select("a", F.col("other").alias("b")).distinct())
+            .groupBy("a", F.col("other").alias("b"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("least", "claim")).alias("least"))
+            .where("shared >= least").select("a", "b"))
 
 
 def _pairs_between(live: DataFrame, percent: int) -> DataFrame:
