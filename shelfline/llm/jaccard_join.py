@@ -64,16 +64,6 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return hashes[new], np.searchsorted(owner[new], np.arange(len(offsets)))
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, data, offsets in text_slices(batch, TEXT):
-            hashes, first = shingle_sets(data, offsets)
-            whole = Hashed(hashes).stretch(first[:-1], first[1:])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(ROW).slice(row, end - row), pa.array(np.diff(first)), pa.array(whole.view(np.int64))],
-                [ROW, "n_shingles", "whole"])
-
-
 def _counted(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for _, _, data, offsets in text_slices(batch, TEXT):
         yield (shingle_sets(data, offsets)[0] % np.uint64(COUNTERS)).astype(np.int64)
@@ -203,12 +193,9 @@ def _with_partners(live: DataFrame, percent: int) -> DataFrame:
 
 
 def _crowded(live: DataFrame) -> DataFrame:
-    """Rows of the shingles that many texts have, with how ``usual`` each text is:
-    how many others its shingles have, for its size."""
-    keys = live.groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") > CROWD)
-    crowd = live.join(keys, "key")
-    usual = crowd.groupBy(ROW).agg((F.sum("texts") / F.max("n_shingles")).alias("usual"))
-    return crowd.drop("texts").join(usual, ROW)
+    """Rows of the shingles that many texts have."""
+    keys = live.groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") > CROWD).select("key")
+    return live.join(keys, "key", "left_semi")
 
 
 def _hub_pairs(live: DataFrame, percent: int) -> DataFrame:
@@ -243,8 +230,9 @@ def _pairs_between(live: DataFrame, percent: int) -> DataFrame:
     a shingle's largest group only meet those outside it."""
     groups = live.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key").agg(
         F.count("*").alias("parts"), F.max_by("part", F.struct("n", "part")).alias("largest"))
-    live = live.join(groups.where("parts > 1").select("key", "largest"), "key").withColumn(
-        "outside", F.col("part") != F.col("largest"))
+    live = (live.join(groups.where("parts > 1").select("key", "largest"), "key")
+            .select("key", "early", ROW, "part", "least", "n_shingles", (F.col("part") != F.col("largest")).alias("outside"))
+            .checkpoint())
     a, b = (live.select("key", "early", "outside", *[F.col(c).alias(f"{c}_{side}") for c in (ROW, "part", "least", "n_shingles")])
             for side in "ab")
     a = a.where("early")
@@ -271,11 +259,24 @@ def _grouped(rows: DataFrame, percent: int) -> DataFrame:
     shared_dir(spark)
     parts = partitions_for(rows)
     texts = rows.select(ROW, TEXT)
-    sets = texts.mapInArrow(_summaries, f"{ROW} long, n_shingles long, whole long").checkpoint()
-    first = sets.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min(ROW).alias("first")).checkpoint()
     counters = summed_counters(texts, _counted, COUNTERS)
     seen, usual = spark.sparkContext.broadcast(counters), max(1.0, float(counters.mean()))
 
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_slices(batch, TEXT):
+                hashes, begin = shingle_sets(data, offsets)
+                whole, sizes = Hashed(hashes).stretch(begin[:-1], begin[1:]), np.diff(begin)
+                sums = np.concatenate([[0], np.cumsum(seen.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)])])
+                known = (sums[begin[1:]] - sums[begin[:-1]]) / np.maximum(sizes, 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(ROW).slice(row, end - row), pa.array(sizes), pa.array(whole.view(np.int64)), pa.array(known)],
+                    [ROW, "n_shingles", "whole", "usual"])
+
+    sets = texts.mapInArrow(summaries, f"{ROW} long, n_shingles long, whole long, usual double").checkpoint()
+    first = sets.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(
+        F.min(ROW).alias("first"), F.max("usual").alias("usual")).checkpoint()
+
     def prefixes(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
         keys = batch.column(ROW).to_numpy()
         for row, end, data, offsets in text_slices(batch, TEXT):
@@ -292,7 +293,8 @@ def _grouped(rows: DataFrame, percent: int) -> DataFrame:
             .withColumns({"early": F.col("least") % 2 == 1, "least": F.floor(F.col("least") / 2).cast("int")})
             .join(first.select(F.col("first").alias(ROW), "n_shingles"), ROW)).checkpoint()
     enough = _with_partners(live, percent).checkpoint()
-    live = live.join(enough, ROW).checkpoint()
+    # A text is the more usual, the more often its shingles occur.
+    live = live.join(enough.join(first.select(F.col("first").alias(ROW), "usual"), ROW), ROW).checkpoint()
     # Bucketed by text, the sets stay in place each time that pairs are verified.
     table = f"shingle_sets_{uuid.uuid4().hex}"
     (texts.join(enough, ROW).mapInArrow(_sets, f"{ROW} long, shingles binary").repartition(parts, ROW)
