@@ -8,6 +8,9 @@ early part can be met by larger texts. A passage that many texts share stays out
 of it unless it makes up so much of them that they are similar indeed. A text
 raises its m as long as the pairs it saves from verification outweigh the longer
 prefix, both estimated from the counters. Pairs are verified on their full sets.
+
+Where many texts share a shingle, they are first compared with one of them, their
+hub, and then looked up among each other by what they do not share with it.
 """
 
 from __future__ import annotations
