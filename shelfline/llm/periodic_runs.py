@@ -78,8 +78,10 @@ def periodic_runs(words: np.ndarray, first: np.ndarray, shortest: int = 24, time
     found = [np.zeros((0, 3), np.int64)]
     for period in range(1, min(SHORT, sizes.max(initial=0) // times) + 1):
         equal = np.flatnonzero((words[period:] == words[:-period]) & (owner[period:] == owner[:-period]))
+        if not len(equal):
+            continue
         gaps = np.diff(equal) > 1
-        a, b = equal[np.concatenate([[True], gaps])[:len(equal)]], equal[np.concatenate([gaps, [True]])[-len(equal):]]
+        a, b = equal[np.concatenate([[True], gaps])], equal[np.concatenate([gaps, [True]])]
         found.append(np.stack([a, b + 1 + period, np.full(len(a), period)], axis=1))
 
     hashed = Hashed(mix(words.astype(np.uint64) + np.uint64(1)))

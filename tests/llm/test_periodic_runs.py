@@ -76,3 +76,23 @@ def test_most_repeated_run(spark, rows):
 
 def test_empty_table(spark):
     assert run_digests(collapse_periodic_runs(spark.createDataFrame([], "doc_id long, text string"))).count() == 0
+
+
+def test_texts_that_come_alone():
+    rng = random.Random(7)
+    texts = [[], ["a"], list("abcdefghijklmnopqrstuvwxyz"), *([rng.choice("abcdefghijklmnop") for _ in range(rng.randint(1, 40))] for _ in range(200)), *(made_words(rng) for _ in range(200))]
+    for text in texts:
+        found = periodic_runs(np.array([ord(w) for w in text], np.int64), np.array([0, len(text)]))
+        assert [tuple(run) for _, *run in found.tolist()] == plain_runs(text)
+
+
+def test_batches_of_one_row(spark, rows):
+    table = spark.createDataFrame([*rows, (len(rows), "no word comes again")], "doc_id long, text string")
+    together = run_digests(collapse_periodic_runs(table)).orderBy("doc_id").collect()
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        assert run_digests(collapse_periodic_runs(table)).orderBy("doc_id").collect() == together
+    finally:
+        spark.conf.set(setting, before)
