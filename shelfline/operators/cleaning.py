@@ -30,9 +30,10 @@ def drop_blank_rows(df: DataFrame, cols: list[str] = SOURCE_COLUMNS) -> DataFram
 def drop_repeated_rows(df: DataFrame, cols: list[str] = SOURCE_COLUMNS) -> DataFrame:
     """Keep one row per group equal in ``cols`` (NULL equals NULL).
 
-    Runs as a hash aggregate, so copies collapse map-side before the shuffle.
+    Rows are dealt out by their values first, so a task compares one share of
+    them and never keeps all different rows of a large input file in memory.
     """
-    return df.select(*cols).dropDuplicates(cols)
+    return df.select(*cols).repartition(*cols).dropDuplicates(cols)
 
 
 def parse_dates(df: DataFrame, col: str = "record_date") -> DataFrame:
