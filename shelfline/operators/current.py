@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.dates import parse_record_date
-from ..schema import KEY, SOURCE_COLUMNS
+from ..schema import KEY, SERIES, SOURCE_COLUMNS
 from .cleaning import CUTOFF, PARSED_DATE_SQL
 
 VALUE_COLUMNS = [c for c in SOURCE_COLUMNS if c not in KEY]
@@ -25,13 +25,14 @@ def mergeable_rows(landed: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """Keep, per (record_date, store_id, product_id), the row landed last.
 
-    The winner is a maximum over whole rows, with a map-side partial step, so a
-    key landed many times never gathers all its versions in one task. Of
-    versions that landed at the same time the one with the greatest values wins
-    (column by column, NULL lowest): the order of the rows changes nothing.
+    The winner is a maximum over whole rows. Rows are dealt out by series first:
+    a task sorts one share of them instead of a whole input file, and steps over
+    series that follow find their rows together. Of versions that landed at the
+    same time the one with the greatest values wins (column by column, NULL
+    lowest): the order of the rows changes nothing.
     """
     latest = F.max(F.struct("ingested_at", *VALUE_COLUMNS)).alias("latest")
-    return rows.groupBy(*KEY).agg(latest).select(*KEY, *[f"latest.{c}" for c in VALUE_COLUMNS], "latest.ingested_at")
+    return rows.repartition(*SERIES).groupBy(*KEY).agg(latest).select(*KEY, *[f"latest.{c}" for c in VALUE_COLUMNS], "latest.ingested_at")
 
 
 def current_records(landed: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
