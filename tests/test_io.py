@@ -94,3 +94,12 @@ def test_period_keys(spark):
     assert (row.m, row.x) == ("2024-02", "2024-02-09")
     with pytest.raises(ValueError):
         period_key(F.col("d"), "week")
+
+
+def test_written_features_are_compressed(spark, tmp_path):
+    table = spark.range(2000).select("id", F.lit("Store: S1. Product: P1. " * 9).alias("feature_text"))
+    writers.write_features(table, table.where("id < 1600"), table.where("id >= 1600"), str(tmp_path))
+    for part, rows in (("features", 2000), ("train", 1600), ("test", 400)):
+        stored = spark.read.option("header", True).csv(str(tmp_path / part))
+        assert stored.columns == table.columns and stored.count() == rows
+        assert sum(f.stat().st_size for f in (tmp_path / part).glob("part-*")) < rows * 40
