@@ -4,11 +4,37 @@ import pytest
 
 from shelfline.operators.cleaning import clean_daily_ops
 from shelfline.operators.current import current_records
+from shelfline.plans import feature_jobs, inputs, report_jobs, retrieval_jobs, warehouse_jobs
 from shelfline.sources.tables import read_daily_ops
 
 
+def steps_before_dealing(df):
+    """What each read of a table passes through up to its first shuffle."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    for at in (i for i, line in enumerate(lines) if "Scan parquet" in line):
+        above = at
+        while above and "Exchange" not in lines[above]:
+            above -= 1
+        yield "\n".join(lines[above + 1:at])
+
+
+def check(df):
+    found = list(steps_before_dealing(df))
+    assert found and not any("Aggregate" in steps or "Sort" in steps for steps in found)
+
+
 @pytest.mark.parametrize("step", [clean_daily_ops, current_records])
 def test_no_task_gathers_an_input_file(spark, sf001, step):
-    plan = step(read_daily_ops(spark, sf001))._jdf.queryExecution().executedPlan().toString()
-    read = plan[plan.rindex("Exchange"):]
-    assert "Scan" in read and "Aggregate" not in read and "Sort" not in read
+    check(step(read_daily_ops(spark, sf001)))
+
+
+JOBS = [
+    warehouse_jobs.list_stores,
+    feature_jobs.demand_lags,
+]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_jobs_deal_rows_out_first(spark, sf001, job, monkeypatch):
+    monkeypatch.setattr(inputs, "reused", lambda df: df)
+    check(job(spark, sf001))
