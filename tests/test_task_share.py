@@ -31,6 +31,7 @@ def test_no_task_gathers_an_input_file(spark, sf001, step):
 JOBS = [
     warehouse_jobs.list_stores,
     feature_jobs.demand_lags,
+    warehouse_jobs.store_region_conflicts,
 ]
 
 
