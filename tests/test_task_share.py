@@ -32,6 +32,7 @@ JOBS = [
     warehouse_jobs.list_stores,
     feature_jobs.demand_lags,
     warehouse_jobs.store_region_conflicts,
+    warehouse_jobs.master_table,
 ]
 
 
