@@ -33,6 +33,7 @@ JOBS = [
     feature_jobs.demand_lags,
     warehouse_jobs.store_region_conflicts,
     warehouse_jobs.master_table,
+    warehouse_jobs.constraint_violations,
 ]
 
 
