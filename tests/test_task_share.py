@@ -34,6 +34,7 @@ JOBS = [
     warehouse_jobs.store_region_conflicts,
     warehouse_jobs.master_table,
     warehouse_jobs.constraint_violations,
+    warehouse_jobs.latest_day_rows,
 ]
 
 
