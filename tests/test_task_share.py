@@ -35,6 +35,7 @@ JOBS = [
     warehouse_jobs.master_table,
     warehouse_jobs.constraint_violations,
     warehouse_jobs.latest_day_rows,
+    warehouse_jobs.clean_daily_ops,
 ]
 
 
