@@ -36,6 +36,7 @@ JOBS = [
     warehouse_jobs.constraint_violations,
     warehouse_jobs.latest_day_rows,
     warehouse_jobs.clean_daily_ops,
+    warehouse_jobs.current_stock,
 ]
 
 
