@@ -37,6 +37,7 @@ JOBS = [
     warehouse_jobs.latest_day_rows,
     warehouse_jobs.clean_daily_ops,
     warehouse_jobs.current_stock,
+    warehouse_jobs.daily_fact,
 ]
 
 
