@@ -38,6 +38,7 @@ JOBS = [
     warehouse_jobs.clean_daily_ops,
     warehouse_jobs.current_stock,
     warehouse_jobs.daily_fact,
+    warehouse_jobs.record_metrics,
 ]
 
 
