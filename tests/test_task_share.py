@@ -39,6 +39,7 @@ JOBS = [
     warehouse_jobs.current_stock,
     warehouse_jobs.daily_fact,
     warehouse_jobs.record_metrics,
+    report_jobs.scoped_master_sql,
 ]
 
 
