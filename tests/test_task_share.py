@@ -40,6 +40,7 @@ JOBS = [
     warehouse_jobs.daily_fact,
     warehouse_jobs.record_metrics,
     report_jobs.scoped_master_sql,
+    feature_jobs.feature_text,
 ]
 
 
