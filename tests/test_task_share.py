@@ -41,6 +41,7 @@ JOBS = [
     warehouse_jobs.record_metrics,
     report_jobs.scoped_master_sql,
     feature_jobs.feature_text,
+    feature_jobs.rolling_demand_stats,
 ]
 
 
