@@ -42,6 +42,7 @@ JOBS = [
     report_jobs.scoped_master_sql,
     feature_jobs.feature_text,
     feature_jobs.rolling_demand_stats,
+    report_jobs.inventory_aging,
 ]
 
 
