@@ -43,6 +43,7 @@ JOBS = [
     feature_jobs.feature_text,
     feature_jobs.rolling_demand_stats,
     report_jobs.inventory_aging,
+    report_jobs.inventory_vs_demand_by_store,
 ]
 
 
