@@ -44,6 +44,7 @@ JOBS = [
     feature_jobs.rolling_demand_stats,
     report_jobs.inventory_aging,
     report_jobs.inventory_vs_demand_by_store,
+    retrieval_jobs.log_documents,
 ]
 
 
