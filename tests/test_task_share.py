@@ -45,6 +45,7 @@ JOBS = [
     report_jobs.inventory_aging,
     report_jobs.inventory_vs_demand_by_store,
     retrieval_jobs.log_documents,
+    retrieval_jobs.log_metadata,
 ]
 
 
