@@ -46,6 +46,7 @@ JOBS = [
     report_jobs.inventory_vs_demand_by_store,
     retrieval_jobs.log_documents,
     retrieval_jobs.log_metadata,
+    feature_jobs.price_change_events,
 ]
 
 
