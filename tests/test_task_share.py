@@ -47,6 +47,7 @@ JOBS = [
     retrieval_jobs.log_documents,
     retrieval_jobs.log_metadata,
     feature_jobs.price_change_events,
+    feature_jobs.chain_trend_forecast,
 ]
 
 
